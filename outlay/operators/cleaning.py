@@ -152,10 +152,13 @@ IMPUTED_DEFAULTS = {"region": UNKNOWN, "program_name": UNKNOWN, "source_of_funds
 LIGHT_TEXT = ["category", "status", "contractor", "program_name", "source_of_funds"]
 
 
-def strict_columns(raw: DataFrame) -> DataFrame:
-    """Per-row part of the strict clean: the 17 cleaned columns, no filter."""
+def strict_columns(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per-row part of the strict clean: the 17 cleaned columns, no filter.
+
+    ``carry`` names extra input columns passed through unchanged after them.
+    """
     return (
-        raw.transform(flatten_columns)
+        raw.transform(flatten_columns, {**CLEAN_SOURCES, **{c: c for c in carry}})
         .withColumn("contract_id", trim_spaces("contract_id"))
         .transform(blanks_to_null, ["description"])
         .transform(canonicalize_labels, CANONICAL_DEFAULTS)
@@ -163,7 +166,7 @@ def strict_columns(raw: DataFrame) -> DataFrame:
         .transform(strip_label_suffix, "province")
         .transform(coerce_measures)
         .transform(derive_year, "infra_year", ["start_date", "completion_date"])
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *carry)
     )
 
 

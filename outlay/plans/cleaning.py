@@ -14,7 +14,7 @@ from outlay.functions import parse_year, trim_spaces
 from outlay.operators import cleaning as ops
 from outlay.plans import sqlparts as q
 from outlay.schema import RAW_COLUMNS, UNKNOWN
-from outlay.sources import read_table
+from outlay.sources import read_table, scan_parquet, scan_source, table_path
 
 
 def raw_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,3 +151,17 @@ DROP_UNUSABLE_SQL = f"SELECT * FROM raw_projects WHERE {q.USABLE}"
 CLEAN_PROJECTS_SQL = q.CLEAN
 
 NORMALIZE_PROJECTS_SQL = q.LIGHT
+
+
+def scan_raw_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table as stored: same columns, types and rows, nothing cast or trimmed."""
+    return scan_parquet(spark, table_path(folder, "raw_projects"))
+
+
+def scan_raw_source(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The raw input chosen from the folder (or ``path``) and read by its extension."""
+    return scan_source(spark, folder, path)
+
+
+SCAN_PARQUET_SQL = "SELECT * FROM raw_projects"
+SCAN_SOURCE_SQL = SCAN_PARQUET_SQL

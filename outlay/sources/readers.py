@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from outlay.schema import RAW_SCHEMA
 
 
+NULL_SENTINEL = "\u0000"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -41,7 +44,9 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         "quote": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        # The parser hands an unquoted empty field over as this sentinel, which
+        # becomes null, while a quoted "" stays an empty string.
+        "nullValue": NULL_SENTINEL,
         "emptyValue": "",
         "encoding": "UTF-8",
         "mode": "FAILFAST",
