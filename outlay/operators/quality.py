@@ -112,7 +112,15 @@ class PublishResult:
 
 
 def publish_validated(raw: DataFrame, clean: DataFrame, target: str, compression: str = "snappy") -> PublishResult:
-    """Gate, publish and re-check the strict table.
+    """Gate, publish and re-check the strict table cleaned from ``raw``.
+
+    See ``publish_gated``; the raw row count bounds the clean one.
+    """
+    return publish_gated(clean, raw.count(), target, compression)
+
+
+def publish_gated(clean: DataFrame, raw_rows: int, target: str, compression: str = "snappy") -> PublishResult:
+    """Gate, publish and re-check a strict table.
 
     1. Evaluate all twelve gates in one pass over the kept clean table; if
        any fails, raise ``GateFailure`` and write nothing.
@@ -123,7 +131,6 @@ def publish_validated(raw: DataFrame, clean: DataFrame, target: str, compression
     A stop at any point leaves the earlier table current.
     """
     spark = clean.sparkSession
-    raw_rows = raw.count()
     kept = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gates = pre_write_gates(raw_rows, kept).collect()

@@ -1,6 +1,16 @@
 """Readers, writers and the versioned publish step."""
 
-from outlay.sources.publish import commit, current_version, publish, read_published, stage
+from outlay.sources.publish import (
+    append,
+    commit,
+    commits,
+    committed_tags,
+    current_version,
+    publish,
+    read_appended,
+    read_published,
+    stage,
+)
 from outlay.sources.readers import (
     conform_raw,
     is_csv_path,
@@ -16,6 +26,10 @@ from outlay.sources.workspace import new_run_dir, shared_dir
 from outlay.sources.writers import write_rows, write_summary
 
 __all__ = [
+    "append",
+    "commits",
+    "committed_tags",
+    "read_appended",
     "commit",
     "conform_raw",
     "current_version",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 VERSIONS = "versions"
+COMMIT_SCHEMA = "version string, committed_ns long, tag string"
 
 
 def _stamp() -> str:
@@ -35,19 +36,33 @@ def stage(df: DataFrame, target: str, compression: str = "snappy") -> str:
     return version
 
 
-def commit(spark: SparkSession, target: str, version: str) -> None:
-    """Make a staged version the current one with a one-row commit record."""
-    record = spark.createDataFrame([(version, time.time_ns())], "version string, committed_ns long")
+def commit(spark: SparkSession, target: str, version: str, tag: str | None = None) -> None:
+    """Make a staged version the current one with a one-row commit record.
+
+    ``tag`` labels the commit, for example with a stream batch id, so a job
+    can tell later which of its steps already committed.
+    """
+    record = spark.createDataFrame([(version, time.time_ns(), tag)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/{COMMITS}/c-{_stamp()}")
 
 
+def commits(spark: SparkSession, target: str) -> DataFrame | None:
+    """All commit records of ``target`` (version, committed_ns, tag), or None."""
+    try:
+        records = spark.read.schema(COMMIT_SCHEMA).json(f"{target.rstrip('/')}/{COMMITS}/c-*/part-*")
+        records.schema  # resolves the path now
+    except AnalysisException:
+        return None
+    return records
+
+
 def current_version(spark: SparkSession, target: str) -> str | None:
     """Path of the newest committed version, or None before the first commit."""
+    records = commits(spark, target)
+    if records is None:
+        return None
     try:
-        commits = spark.read.schema("version string, committed_ns long").json(
-            f"{target.rstrip('/')}/{COMMITS}/c-*/part-*"
-        )
-        newest = commits.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).first()
+        newest = records.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).first()
     except AnalysisException:
         return None
     return None if newest is None else newest["version"]
@@ -66,3 +81,30 @@ def publish(df: DataFrame, target: str, compression: str = "snappy") -> str:
     version = stage(df, target, compression)
     commit(df.sparkSession, target, version)
     return version
+
+
+def append(df: DataFrame, target: str, tag: str, compression: str = "snappy") -> str:
+    """Add ``df`` to an append-only table as one committed part labelled ``tag``."""
+    version = stage(df, target, compression)
+    commit(df.sparkSession, target, version, tag)
+    return version
+
+
+def committed_tags(spark: SparkSession, target: str) -> set[str]:
+    """Tags of every part committed to an append-only table."""
+    records = commits(spark, target)
+    if records is None:
+        return set()
+    return {r["tag"] for r in records.select("tag").distinct().collect() if r["tag"] is not None}
+
+
+def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Every committed part of an append-only table (one part per tag)."""
+    records = commits(spark, target)
+    paths = []
+    if records is not None:
+        latest = records.groupBy("tag").agg(F.max_by("version", "committed_ns").alias("version"))
+        paths = [r["version"] for r in latest.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
