@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from outlay.operators import cleaning, summaries
 from outlay.plans import sqlparts as q
-from outlay.sources import new_run_dir, read_published, read_table, write_summary
+from outlay.sources import new_run_dir, read_table, write_summary
+from outlay.sources.writers import write_summary_version
 
 log = logging.getLogger(__name__)
 
@@ -66,17 +67,14 @@ def publish_summaries(light: DataFrame, out: str, top_n: int = 50) -> tuple[Data
         totals = ranked.where(F.col("summary") == "totals").first()
         if totals is not None:
             log.info("light view: %s rows, budget %s", totals["project_count"], totals["total_budget"])
-        counts = {}
+        counts, versions = {}, {}
         for name, (cols, order) in SUMMARY_LAYOUT.items():
             table = ranked.where(F.col("summary") == name).orderBy(order).selectExpr(*cols)
-            counts[name] = write_summary(table, out, name)
+            versions[name], counts[name] = write_summary_version(table, out, name)
     finally:
         ranked.unpersist()
     spark = light.sparkSession
-    parts = []
-    for name, (cols, _) in SUMMARY_LAYOUT.items():
-        back = read_published(spark, f"{out.rstrip('/')}/{name}")
-        parts.append(_long_form(back, name))
+    parts = [_long_form(spark.read.parquet(versions[name]), name) for name in SUMMARY_LAYOUT]
     written = parts[0]
     for p in parts[1:]:
         written = written.unionByName(p)

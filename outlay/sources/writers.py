@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from outlay.sources.publish import publish, read_published
+from outlay.sources.publish import publish
 
 
 def write_rows(df: DataFrame, target: str) -> DataFrame:
@@ -12,17 +12,22 @@ def write_rows(df: DataFrame, target: str) -> DataFrame:
 
     The new version replaces the earlier table in full for every reader.
     """
-    publish(df, target, compression="snappy")
-    return read_published(df.sparkSession, target)
+    version = publish(df, target, compression="snappy")
+    return df.sparkSession.read.parquet(version)
 
 
 def write_summary(df: DataFrame, folder: str, name: str, order_by: list | None = None) -> int:
+    return write_summary_version(df, folder, name, order_by)[1]
+
+
+def write_summary_version(df: DataFrame, folder: str, name: str, order_by: list | None = None) -> tuple[str, int]:
     """Publish one summary as ZSTD Parquet, reopen it and return its row count.
 
     Summaries are small; ``order_by`` sorts the rows before writing so the
-    file reads back in ranked order.
+    file reads back in ranked order.  Returns the committed version path and
+    the row count of the reopened copy.
     """
     out = df.orderBy(*order_by) if order_by else df
     target = f"{folder.rstrip('/')}/{name}"
-    publish(out, target, compression="zstd")
-    return read_published(df.sparkSession, target).count()
+    version = publish(out, target, compression="zstd")
+    return version, df.sparkSession.read.parquet(version).count()
