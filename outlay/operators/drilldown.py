@@ -32,7 +32,6 @@ TOP_PANELS = {"category": 10, "contractor": 10}
 PANEL_COLUMNS = {"category": "category", "year": "infra_year", "status": "status", "contractor": "contractor"}
 MILLION = 1_000_000
 
-PANEL_SCHEMA = "panel string, label string, position int, n bigint, total_budget double, avg_progress double"
 
 
 @dataclass(frozen=True)
@@ -200,11 +199,14 @@ def _panel_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     Grouping sets produce, for each combination of ``keys``, the KPI cell and
     one cell per category, year, status and contractor.  Every aggregate is
-    partial on the map side.
+    partial on the map side.  A ``w`` column weights rows: a row of weight 0
+    carries only its keys, so a key with no real rows still gets its KPI cell
+    (with n = 0) and breakdown cells with n = 0 are dropped later.
 
     Columns: *keys, panel, label, n, budget_sum, progress_sum.
     """
     dims = ["d_category", "d_year", "d_status", "d_contractor"]
+    weight = F.col("w") if "w" in rows.columns else F.lit(1)
     prepared = rows.select(
         *keys,
         F.col("category").alias("d_category"),
@@ -213,12 +215,13 @@ def _panel_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.col("contractor").alias("d_contractor"),
         "budget",
         "progress",
+        weight.cast("bigint").alias("w"),
     )
     key_cols = [F.col(k) for k in keys]
     sets = [key_cols + [F.col(d)] for d in dims] + [key_cols]
     grouped = prepared.groupingSets(sets, *keys, *dims).agg(
         (F.grouping_id().bitwiseAND(F.lit(15))).alias("gid"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum("w").alias("n"),
         _money_sum().alias("budget_sum"),
         _progress_sum().alias("progress_sum"),
     )
@@ -239,72 +242,61 @@ def _panel_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _rank_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Number the cells of each panel and keep the top entries of the top panels.
+    """Number every panel's cells in one window and keep what each panel shows.
 
-    Top-n panels go through ``row_number() <= n`` so Spark limits each group on
-    the map side; year and status panels keep every label.
+    Order within a panel: budget descending for the top-n panels, year
+    ascending, count descending for statuses; ties by label.  The KPI cell is
+    alone in its panel.  Breakdown cells with no real rows are dropped, and
+    the KPI of such a key becomes zeros.
 
     Columns: *keys, panel, label, position, n, total_budget, avg_progress.
     """
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            *keys,
-            "panel",
-            "label",
-            F.col("position").cast("int").alias("position"),
-            "n",
-            F.col("budget_sum").cast("double").alias("total_budget"),
-            F.lit(None).cast("double").alias("avg_progress"),
-        )
-
-    part = Window.partitionBy(*keys, "panel")
-    top = cells.where(F.col("panel").isin(*TOP_PANELS))
-    top = top.withColumn(
-        "position", F.row_number().over(part.orderBy(F.desc("budget_sum"), F.asc("label")))
-    ).where(F.col("position") <= max(TOP_PANELS.values()))
-    years = cells.where(F.col("panel") == "year").withColumn(
-        "position", F.row_number().over(part.orderBy(F.col("label").cast("int").asc(), F.asc("label")))
-    )
-    statuses = cells.where(F.col("panel") == "status").withColumn(
-        "position", F.row_number().over(part.orderBy(F.desc("n"), F.asc("label")))
-    )
-    return finish(top).unionByName(finish(years)).unionByName(finish(statuses))
-
-
-def _kpi_rows(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return cells.where(F.col("panel") == "kpi").select(
+    top = F.col("panel").isin(*TOP_PANELS)
+    order = [
+        F.when(top, F.col("budget_sum")).desc_nulls_last(),
+        F.when(F.col("panel") == "status", F.col("n")).desc_nulls_last(),
+        F.when(F.col("panel") == "year", F.col("label").cast("int")).asc_nulls_last(),
+        F.col("label").asc_nulls_last(),
+    ]
+    ranked = cells.withColumn("position", F.row_number().over(Window.partitionBy(*keys, "panel").orderBy(*order)))
+    is_kpi = F.col("panel") == "kpi"
+    keep = (~top | (F.col("position") <= max(TOP_PANELS.values()))) & (is_kpi | (F.col("n") > 0))
+    return ranked.where(keep).select(
         *keys,
-        F.lit("kpi").alias("panel"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(1).alias("position"),
-        "n",
-        F.col("budget_sum").cast("double").alias("total_budget"),
-        (F.col("progress_sum") / F.col("n")).cast("double").alias("avg_progress"),
+        "panel",
+        F.when(is_kpi, F.lit(None).cast("string")).otherwise(F.col("label")).alias("label"),
+        F.col("position").cast("int").alias("position"),
+        F.col("n").cast("bigint").alias("n"),
+        F.coalesce(F.col("budget_sum").cast("double"), F.lit(0.0)).alias("total_budget"),
+        F.when(is_kpi, F.coalesce(F.try_divide("progress_sum", "n").cast("double"), F.lit(0.0))).alias("avg_progress"),
     )
 
 
-ZERO_KPI = {"panel": "kpi", "label": None, "position": 1, "n": 0, "total_budget": 0.0, "avg_progress": 0.0}
+def _placeholders(keys: DataFrame) -> DataFrame:
+    """Zero-weight rows, one per key row, so every key gets a KPI cell."""
+    return keys.select(
+        "*",
+        F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("int").alias("infra_year"),
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("string").alias("contractor"),
+        F.lit(None).cast("decimal(18,2)").alias("budget"),
+        F.lit(None).cast("double").alias("progress"),
+        F.lit(0).alias("w"),
+    )
 
 
 def drill_panels(df: DataFrame, f: DrillFilter) -> DataFrame:
     """KPI row and the four breakdowns for one filter state, in long form.
 
     Columns: panel, label, position, n, total_budget, avg_progress.  The KPI
-    row (label null, position 1) is always present.
+    row (label null, position 1) is always present, with zeros when nothing
+    matches.
     """
-    cells = _panel_cells(apply_filter(df, f), [])
-    kpi = _kpi_rows(cells, [])
-    zero = df.sparkSession.createDataFrame([tuple(ZERO_KPI.values())], PANEL_SCHEMA)
-    # Exactly one KPI row: the real one, or zeros when nothing matched.
-    kpi = kpi.unionByName(zero).agg(
-        F.lit("kpi").alias("panel"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(1).alias("position"),
-        F.sum("n").cast("bigint").alias("n"),
-        F.sum("total_budget").alias("total_budget"),
-        F.sum("avg_progress").alias("avg_progress"),
-    )
-    return kpi.unionByName(_rank_cells(cells, []))
+    cols = ["category", "infra_year", "status", "contractor", "budget", "progress"]
+    rows = apply_filter(df, f).select(*cols, F.lit(1).alias("w"))
+    placeholder = _placeholders(df.sparkSession.range(1).select()).select(*cols, "w")
+    return _rank_cells(_panel_cells(rows.unionByName(placeholder), []), [])
 
 
 # ---------------------------------------------------------------------------
@@ -335,8 +327,7 @@ def drill_cube(df: DataFrame) -> DataFrame:
     rolled = fine.groupingSets(sets, "f_region", "f_category", "panel", "label").agg(
         F.sum("n").alias("n"), F.sum("budget_sum").alias("budget_sum"), F.sum("progress_sum").alias("progress_sum")
     )
-    breakdowns = rolled.where(F.col("panel") != "kpi")
-    return _kpi_rows(rolled, ALL_KEYS).unionByName(_rank_cells(breakdowns, ALL_KEYS))
+    return _rank_cells(rolled, ALL_KEYS)
 
 
 def budget_bucket(c: Column, per_octave: int = 4) -> Column:
@@ -348,26 +339,11 @@ def _bucket_of(value: float, per_octave: int) -> int:
     return math.floor(math.log2(value) * per_octave) if value > 0 else -(10**6)
 
 
-def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
-    """Answer every filter request of a log against the strict table.
-
-    ``requests`` has one row per request: request_id, scope, region, category,
-    budget_min_m, budget_max_m, progress_min, progress_max, date_from.  Only
-    scope exactly ``local`` applies the ranges.
-
-    * Global requests depend on their labels alone; they join the cube of all
-      global filters on null-safe label equality.
-    * Local requests join the table on the labels they set and on log-scale
-      budget buckets their range covers (a band join); exact range checks
-      then drop the few boundary candidates.  Each of the four label
-      patterns is its own equi-join, so no request meets rows of other
-      regions or categories.
+REQUEST_COLUMNS = ["request_id", "panel", "label", "position", "n", "total_budget", "avg_progress"]
 
-    Every request gets its KPI row, with zeros when nothing matches.
 
-    Columns: request_id, panel, label, position, n, total_budget, avg_progress.
-    """
-    reqs = requests.select(
+def _request_frame(requests: DataFrame) -> DataFrame:
+    return requests.select(
         "request_id",
         (F.coalesce(F.col("scope"), F.lit("")) == "local").alias("is_local"),
         F.col("region").alias("q_region"),
@@ -378,37 +354,45 @@ def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) ->
         "progress_max",
         F.col("date_from").cast("date").alias("date_from"),
     )
-    out_cols = ["request_id", "panel", "label", "position", "n", "total_budget", "avg_progress"]
 
-    # Global requests: look their labels up in the cube of every global filter.
-    glob = reqs.where(~F.col("is_local")).select("request_id", "q_region", "q_category")
-    cube = drill_cube(df)
+
+def answer_global_requests(reqs: DataFrame, df: DataFrame) -> DataFrame:
+    """Global requests depend on their labels alone: look them up in the cube.
+
+    A left join keeps requests whose labels match no cell; they get the zero
+    KPI row.
+    """
+    glob = reqs.select("request_id", "q_region", "q_category")
     on = F.col("q_region").eqNullSafe(F.col("f_region")) & F.col("q_category").eqNullSafe(F.col("f_category"))
-    global_panels = glob.join(cube.where(F.col("panel") != "kpi"), on, "inner").select(*out_cols)
-    global_kpi = glob.join(cube.where(F.col("panel") == "kpi"), on, "left").select(
+    found = glob.join(drill_cube(df), on, "left")
+    missing = F.col("panel").isNull()
+    return found.select(
         "request_id",
-        F.lit("kpi").alias("panel"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(1).alias("position"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("total_budget", F.lit(0.0)).alias("total_budget"),
-        F.coalesce("avg_progress", F.lit(0.0)).alias("avg_progress"),
+        F.coalesce("panel", F.lit("kpi")).alias("panel"),
+        "label",
+        F.coalesce("position", F.lit(1)).alias("position"),
+        F.when(missing, F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("n"),
+        F.when(missing, F.lit(0.0)).otherwise(F.col("total_budget")).alias("total_budget"),
+        F.when(missing, F.lit(0.0)).otherwise(F.col("avg_progress")).alias("avg_progress"),
     )
 
-    # Local requests: band join on budget buckets, one equi-join per label pattern.
-    local = reqs.where(F.col("is_local"))
-    lo_bucket = F.when(F.col("budget_min_m") > 0, budget_bucket(millions(F.col("budget_min_m")), per_octave))
-    hi_bucket = budget_bucket(millions(F.col("budget_max_m")), per_octave)
+
+def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
+    """(request, row) pairs of local requests: a band join on log budget buckets.
+
+    Each request is expanded to the budget buckets its range covers and
+    joined on the bucket and the labels it sets (one equi-join per label
+    pattern); exact range checks then drop the boundary candidates.
+
+    Columns: request_id, category, infra_year, status, contractor, budget, progress.
+    """
     lo_floor = F.lit(_bucket_of(1e-2, per_octave))
-    local = local.withColumn(
-        "bucket",
-        F.explode(
-            F.when(
-                F.col("budget_max_m") >= F.col("budget_min_m"),
-                F.sequence(F.coalesce(lo_bucket, lo_floor), F.greatest(hi_bucket, F.coalesce(lo_bucket, lo_floor))),
-            ).otherwise(F.array().cast("array<int>"))
-        ),
+    lo_bucket = F.coalesce(
+        F.when(F.col("budget_min_m") > 0, budget_bucket(millions(F.col("budget_min_m")), per_octave)), lo_floor
     )
+    hi_bucket = F.greatest(budget_bucket(millions(F.col("budget_max_m")), per_octave), lo_bucket)
+    buckets = F.when(F.col("budget_max_m") >= F.col("budget_min_m"), F.sequence(lo_bucket, hi_bucket))
+    local = reqs.withColumn("bucket", F.explode(F.coalesce(buckets, F.array().cast("array<int>"))))
     rows = df.select(
         "region", "category", "infra_year", "status", "contractor", "budget", "progress", "start_date",
         F.greatest(budget_bucket(F.col("budget"), per_octave), lo_floor).alias("bucket"),
@@ -435,22 +419,39 @@ def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) ->
             pairs = side.join(rows, keys, "inner").where(in_range)
             pairs = pairs.select("request_id", "category", "infra_year", "status", "contractor", "budget", "progress")
             matched = pairs if matched is None else matched.unionByName(pairs)
-    local_cells = _panel_cells(matched, ["request_id"])
-    local_panels = _rank_cells(local_cells.where(F.col("panel") != "kpi"), ["request_id"]).select(*out_cols)
-    local_kpi = (
-        reqs.where(F.col("is_local")).select("request_id")
-        .join(_kpi_rows(local_cells, ["request_id"]), "request_id", "left")
-        .select(
-            "request_id",
-            F.lit("kpi").alias("panel"),
-            F.lit(None).cast("string").alias("label"),
-            F.lit(1).alias("position"),
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-            F.coalesce("total_budget", F.lit(0.0)).alias("total_budget"),
-            F.coalesce("avg_progress", F.lit(0.0)).alias("avg_progress"),
-        )
+    return matched
+
+
+def answer_local_requests(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
+    """Local requests: panels over each request's matched rows, in one pass."""
+    pairs = local_request_pairs(reqs, df, per_octave).withColumn("w", F.lit(1))
+    rows = pairs.unionByName(_placeholders(reqs.select("request_id")))
+    return _rank_cells(_panel_cells(rows, ["request_id"]), ["request_id"]).select(*REQUEST_COLUMNS)
+
+
+def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
+    """Answer every filter request of a log against the strict table.
+
+    ``requests`` has one row per request: request_id, scope, region, category,
+    budget_min_m, budget_max_m, progress_min, progress_max, date_from.  Only
+    scope exactly ``local`` applies the ranges.
+
+    * Global requests depend on their labels alone; they join the cube of all
+      global filters on null-safe label equality.
+    * Local requests join the table on the labels they set and on log-scale
+      budget buckets their range covers (a band join); exact range checks
+      then drop the few boundary candidates.  Each of the four label
+      patterns is its own equi-join, so no request meets rows of other
+      regions or categories.
+
+    Every request gets its KPI row, with zeros when nothing matches.
+
+    Columns: request_id, panel, label, position, n, total_budget, avg_progress.
+    """
+    reqs = _request_frame(requests)
+    return answer_global_requests(reqs.where(~F.col("is_local")), df).unionByName(
+        answer_local_requests(reqs.where(F.col("is_local")), df, per_octave)
     )
-    return global_kpi.unionByName(global_panels).unionByName(local_kpi).unionByName(local_panels)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
