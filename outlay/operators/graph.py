@@ -69,20 +69,30 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
 def contractor_groups(df: DataFrame, col: str = "contractor") -> DataFrame:
     """One row per firm: its group name, group size and the projects naming it.
 
-    A joint project counts once for each partner.
+    The table is first reduced to its distinct contractor labels with their
+    row counts (partial aggregation, so a label on a large share of the rows
+    costs nothing extra) and that small table is checkpointed; firms, links
+    and project counts all come from it.  A joint project counts once for
+    each partner.
 
     Columns: firm, group_name, group_size, projects.
     """
-    names = df.select(firm_names(F.col(col)).alias("names"))
-    projects = names.select(F.explode("names").alias("name")).groupBy("name").agg(
-        F.count(F.lit(1)).alias("projects")
+    shared_dir(df.sparkSession)
+    labels = (
+        df.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(firm_names(F.col("label")).alias("names"), "rows")
+        .checkpoint()
     )
-    labels = names.where(F.size("names") > 1).select("names").distinct()
-    edges = labels.select(F.col("names")[0].alias("src"), F.explode("names").alias("dst"))
+    projects = labels.select(F.explode("names").alias("name"), "rows").groupBy("name").agg(
+        F.sum("rows").alias("projects")
+    )
+    joint = labels.where(F.size("names") > 1).select("names").distinct()
+    edges = joint.select(F.col("names")[0].alias("src"), F.explode("names").alias("dst"))
     groups = connected_components(edges, projects.select("name"))
     sizes = groups.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         groups.join(sizes, "group_name")
         .join(projects, "name")
-        .select(F.col("name").alias("firm"), "group_name", F.col("group_size").cast("bigint"), "projects")
+        .select(F.col("name").alias("firm"), "group_name", F.col("group_size").cast("bigint"),
+                F.col("projects").cast("bigint"))
     )
