@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlay.functions import is_blank
+from outlay.operators.common import side_by_side
 
 NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
@@ -45,27 +46,30 @@ def _null_pct(nulls: Column, rows: Column) -> Column:
     return F.round(F.try_divide(nulls.cast("decimal(38,6)") * F.lit(100), rows), 1).cast("double")
 
 
+def _stat_structs(df: DataFrame) -> list[Column]:
+    """One (name, type, position, nulls, blanks) aggregate struct per column."""
+    return [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("column_type"),
+            F.lit(i + 1).alias("position"),
+            F.count_if(_c(f.name).isNull()).alias("nulls"),
+            (F.count_if(is_blank(_c(f.name))) if isinstance(f.dataType, T.StringType)
+             else F.lit(0).cast("bigint")).alias("blanks"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ]
+
+
 def column_stats(df: DataFrame) -> DataFrame:
     """Null and blank counts for every column from one aggregation.
 
     Blanks are non-null text values that are empty after trimming; other
     types count 0 blanks, and fields inside structs are not inspected.
 
-    Columns: column_name, column_type, position, nulls, blanks, null_pct, row_count.
+    Columns: column_name, column_type, position, nulls, blanks, row_count, null_pct.
     """
-    stats = []
-    for i, f in enumerate(df.schema.fields):
-        blanks = F.count_if(is_blank(_c(f.name))) if isinstance(f.dataType, T.StringType) else F.lit(0).cast("bigint")
-        stats.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("column_type"),
-                F.lit(i + 1).alias("position"),
-                F.count_if(_c(f.name).isNull()).alias("nulls"),
-                blanks.alias("blanks"),
-            )
-        )
-    one = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*stats).alias("stats"))
+    one = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*_stat_structs(df)).alias("stats"))
     return one.select(F.inline("stats"), "row_count").withColumn(
         "null_pct", _null_pct(F.col("nulls"), F.col("row_count"))
     )
@@ -92,7 +96,7 @@ def profile_duplicate_rows(df: DataFrame) -> DataFrame:
     """Total rows, distinct rows over scalar columns, and the difference."""
     total = df.agg(F.count(F.lit(1)).alias("total_rows"))
     distinct = distinct_row_count(df)
-    return _one_row_join(total, distinct).select(
+    return side_by_side(total, distinct).select(
         "total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows")
     )
 
@@ -112,23 +116,24 @@ def profile_duplicate_keys(df: DataFrame, key: str) -> DataFrame | None:
     return duplicate_key_rows(df, key)
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def audit(df: DataFrame, key: str | None) -> DataFrame:
     """The full audit report: one row per column with the table-wide figures repeated.
 
-    ``duplicate_key_rows`` is null when ``key`` is None or absent.
+    The per-column counts, the duplicate-row count and the duplicate-key
+    count are three aggregations; their one-row results are combined and
+    then unfolded into one row per column.  ``duplicate_key_rows`` is null
+    when ``key`` is None or absent.
     """
-    stats = column_stats(df)
-    dup_rows = _one_row_join(df.agg(F.count(F.lit(1)).alias("_total")), distinct_row_count(df)).select(
-        (F.col("_total") - F.col("distinct_rows")).alias("duplicate_rows")
-    )
-    table = dup_rows
+    per_column = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*_stat_structs(df)).alias("stats"))
+    frames = [per_column, distinct_row_count(df)]
     if key is not None and key in df.columns:
-        table = _one_row_join(table, duplicate_key_rows(df, key))
-    else:
+        frames.append(duplicate_key_rows(df, key))
+    table = side_by_side(*frames)
+    if "duplicate_key_rows" not in table.columns:
         table = table.withColumn("duplicate_key_rows", F.lit(None).cast("bigint"))
-    return _one_row_join(stats, table).select(*REPORT_COLUMNS)
+    return (
+        table.select(F.inline("stats"), "row_count", "distinct_rows", "duplicate_key_rows")
+        .withColumn("null_pct", _null_pct(F.col("nulls"), F.col("row_count")))
+        .withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
+        .select(*REPORT_COLUMNS)
+    )

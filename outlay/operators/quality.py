@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.operators.common import side_by_side
 from outlay.schema import CORE_COLUMNS
 from outlay.sources.publish import commit, stage
 
@@ -62,9 +63,8 @@ def check_unique(df: DataFrame, key: str = "contract_id") -> DataFrame:
 
 def check_row_bounds(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Raw, clean and dropped counts; passes when 0 < clean <= raw."""
-    raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_one", F.lit(1))
-    clean_n = clean.agg(F.count(F.lit(1)).alias("clean_rows")).withColumn("_one", F.lit(1))
-    both = raw_n.join(clean_n, "_one").drop("_one")
+    both = side_by_side(raw.agg(F.count(F.lit(1)).alias("raw_rows")),
+                        clean.agg(F.count(F.lit(1)).alias("clean_rows")))
     return both.select(
         "raw_rows",
         "clean_rows",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions import exact_sum, trim_spaces
 from outlay.operators.cleaning import keep_latest, strict_columns, strict_order
+from outlay.operators.common import side_by_side
 from outlay.schema import RAW_COLUMNS
 
 REASONS = ["no_key", "bad_budget", "superseded", "kept"]
@@ -42,14 +43,16 @@ def drop_reasons(raw: DataFrame) -> DataFrame:
     usable = raw.where(early_reason().isNull()).withColumn("raw_budget", F.col("budget"))
     winners = keep_latest(strict_columns(usable, carry=["raw_budget"]), "contract_id", strict_order())
     kept = winners.agg(F.count(F.lit(1)).alias("kept_rows"), exact_sum("raw_budget").alias("kept_budget"))
-    usable_totals = by_early.where(F.col("reason") == "usable").withColumn("_one", F.lit(1))
-    split = kept.withColumn("_one", F.lit(1)).join(usable_totals, "_one", "left").select(
+    usable = by_early.where(F.col("reason") == "usable").select(
+        F.col("rows").alias("usable_rows"), F.col("budget_sum").alias("usable_budget")
+    )
+    split = side_by_side(kept, usable).select(
         F.array(
             F.struct(F.lit("kept").alias("reason"), F.col("kept_rows").alias("rows"),
                      F.col("kept_budget").alias("budget_sum")),
             F.struct(F.lit("superseded").alias("reason"),
-                     (F.coalesce(F.col("rows"), F.lit(0)) - F.col("kept_rows")).alias("rows"),
-                     (F.col("budget_sum") - F.coalesce(F.col("kept_budget"), F.lit(0))).alias("budget_sum")),
+                     (F.coalesce(F.col("usable_rows"), F.lit(0)) - F.col("kept_rows")).alias("rows"),
+                     (F.col("usable_budget") - F.coalesce(F.col("kept_budget"), F.lit(0))).alias("budget_sum")),
         ).alias("_r")
     ).select(F.inline("_r"))
     out = by_early.where(F.col("reason") != "usable").unionByName(split)
