@@ -144,6 +144,13 @@ SELECT contractor, sum(budget)::DOUBLE AS total_budget FROM {_CLEAN} WHERE {_DEF
 GROUP BY 1 ORDER BY sum(budget) DESC, contractor LIMIT 10
 """
 
+DASHBOARD_OPTIONS_SQL = " UNION ALL ".join(
+    [f"SELECT 'column' AS kind, '{n}' AS value, '{t}' AS detail, {i + 1} AS position"
+     for i, (n, t) in enumerate(q.CLEAN_TYPES)]
+    + [f"SELECT facet, value, NULL, position FROM ({FACET_VALUES_SQL})",
+       f"SELECT 'budget_ceiling', CAST(m AS VARCHAR), NULL, 1 FROM ({BUDGET_CEILING_SQL})"]
+)
+
 REGION_COVERAGE_SQL = f"""
 SELECT s.region, s.prov, s.psgc, s.region IN (SELECT region FROM {_CLEAN}) AS has_data FROM region_shapes s
 """

@@ -109,12 +109,14 @@ SELECT coalesce(sum(c - 1), 0) AS duplicate_key_rows
 FROM (SELECT count(*) AS c FROM raw_projects GROUP BY contractId HAVING count(*) > 1)
 """
 
-CLEAN_TYPES = [
-    ("contract_id", "string"), ("description", "string"), ("category", "string"), ("status", "string"),
-    ("budget", "decimal(18,2)"), ("amount_paid", "bigint"), ("progress", "double"), ("region", "string"),
-    ("province", "string"), ("contractor", "string"), ("start_date", "date"), ("completion_date", "date"),
-    ("infra_year", "int"), ("program_name", "string"), ("source_of_funds", "string"), ("latitude", "double"),
-    ("longitude", "double"),
+
+PROFILE_PUBLISHED_TABLE_SQL = _missing_sql(f"({q.CLEAN})", q.CLEAN_TYPES, "contract_id")
+
+# Columns of the shared lineitem table and their Spark type strings.
+LINEITEM_TYPES = [
+    ("l_orderkey", "bigint"), ("l_partkey", "bigint"), ("l_suppkey", "bigint"), ("l_linenumber", "int"),
+    ("l_quantity", "double"), ("l_extendedprice", "double"), ("l_discount", "double"), ("l_tax", "double"),
+    ("l_returnflag", "string"), ("l_linestatus", "string"), ("l_shipdate", "timestamp_ntz"),
 ]
 
-PROFILE_PUBLISHED_TABLE_SQL = _missing_sql(f"({q.CLEAN})", CLEAN_TYPES, "contract_id")
+PROFILE_LINEITEM_SQL = _missing_sql("lineitem", LINEITEM_TYPES, "l_orderkey")

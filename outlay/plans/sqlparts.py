@@ -39,6 +39,15 @@ def province(expr: str) -> str:
     return f"coalesce({blank_null(stripped)}, 'Unknown')"
 
 
+# Columns of the strict table and their Spark type strings.
+CLEAN_TYPES = [
+    ("contract_id", "string"), ("description", "string"), ("category", "string"), ("status", "string"),
+    ("budget", "decimal(18,2)"), ("amount_paid", "bigint"), ("progress", "double"), ("region", "string"),
+    ("province", "string"), ("contractor", "string"), ("start_date", "date"), ("completion_date", "date"),
+    ("infra_year", "int"), ("program_name", "string"), ("source_of_funds", "string"), ("latitude", "double"),
+    ("longitude", "double"),
+]
+
 USABLE = (
     "budget IS NOT NULL AND budget > 0 AND contractId IS NOT NULL "
     f"AND length({trim('contractId')}) > 0"

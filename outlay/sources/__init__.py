@@ -22,6 +22,7 @@ from outlay.sources.readers import (
     scan_source,
     table_path,
 )
+from outlay.sources.views import register_view
 from outlay.sources.workspace import new_run_dir, shared_dir
 from outlay.sources.writers import write_rows, write_summary
 
@@ -39,6 +40,7 @@ __all__ = [
     "publish",
     "read_published",
     "read_table",
+    "register_view",
     "resolve_source",
     "scan_csv",
     "scan_parquet",

@@ -29,6 +29,7 @@ CASES = [
     (drilldown, "drill_top_contractors"),
     (drilldown, "region_coverage"),
     (drilldown, "dashboard_drilldown"),
+    (drilldown, "dashboard_options"),
     (drilldown, "global_filter_kpis"),
     (drilldown, "spend_by_region_year"),
     (drilldown, "top_categories_per_region"),
@@ -41,6 +42,7 @@ CASES = [
     (profiling, "profile_duplicate_rows"),
     (profiling, "profile_duplicate_keys"),
     (profiling, "profile_published_table"),
+    (profiling, "profile_lineitem"),
     (summaries, "summary_totals"),
     (summaries, "summary_by_category"),
     (summaries, "summary_by_region"),
