@@ -73,9 +73,10 @@ def check_row_bounds(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def check_export(spark: SparkSession, path: str, expected_rows: int, cols: list[str] = CORE_COLUMNS) -> DataFrame:
-    """Reopen a written table: repeat the null checks and compare its row count."""
-    written = spark.read.parquet(path)
+def check_export(spark: SparkSession, path: str | list[str], expected_rows: int,
+                 cols: list[str] = CORE_COLUMNS) -> DataFrame:
+    """Reopen a written table (one folder or several): repeat the null checks and compare its row count."""
+    written = spark.read.parquet(*([path] if isinstance(path, str) else path))
     n = F.count(F.lit(1))
     return _checks(written, null_checks(cols) + [("row_count", n, n == F.lit(expected_rows))], "bigint")
 

@@ -6,15 +6,38 @@ of a union is the same as choosing it from the first rows of its parts, so
 merging a cleaned batch into the stored table with the same choice gives
 exactly the table a full rebuild would give, in any batch order, and
 applying a batch twice changes nothing.
+
+The table is stored in key buckets (a hash of the contract key), and a batch
+rewrites only the buckets its keys fall in: the stored rows of those buckets
+are read with partition pruning, merged with the batch and written as new
+bucket folders, while every other bucket keeps its folder.  The commit record
+lists the current folder and row count of each bucket, so a batch costs in
+proportion to the buckets it touches, not to the whole table.  A key never
+leaves its bucket, so uniqueness and the null checks need only look at the
+rewritten buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outlay.operators.cleaning import clean_projects, keep_latest, strict_order
-from outlay.operators.quality import PublishResult, publish_gated
-from outlay.sources import conform_raw, current_version, read_published
+from outlay.operators.quality import GateFailure, check_export, pre_write_gates
+from outlay.schema import CLEAN_COLUMNS
+from outlay.sources import commit, conform_raw, current_commit, stamp
+
+# Key buckets of a new incrementally maintained table.  A table keeps the
+# count it was created with; size it so a bucket holds roughly a file's worth
+# of rows (about 1 GB) at the expected table size.
+DEFAULT_BUCKETS = 32
+
+
+def key_bucket(key: str | Column, buckets: int) -> Column:
+    """Stable bucket of a key: a 64-bit hash modulo the bucket count."""
+    col = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
 def merge_clean(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -23,16 +46,60 @@ def merge_clean(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return keep_latest(both, "contract_id", strict_order())
 
 
-def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str) -> PublishResult:
-    """Clean a raw batch, merge it into the table at ``target`` and publish the result.
+def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> dict:
+    """Clean a raw batch, merge it into the bucketed table at ``target`` and commit.
 
     Unusable rows are dropped by the clean before the merge, so they never
-    replace or hide a stored row.  The merged table passes the same twelve
-    gates as a full publish (the row bound counts stored plus batch rows)
-    before it becomes current; the earlier version stays current otherwise.
+    replace or hide a stored row.  Before committing, the rewritten buckets
+    pass the twelve gates (the row bound compares the new table size with the
+    stored rows plus the batch rows) and the written folders are reopened
+    and re-checked; otherwise nothing changes for readers.
+
+    Returns the counts: raw_rows (stored plus batch), clean_rows (table
+    size after the merge) and rewritten_buckets.
     """
     batch = conform_raw(batch_raw)
-    current = read_published(spark, target) if current_version(spark, target) else None
-    merged = merge_clean(current, clean_projects(batch))
-    raw_rows = batch.count() + (current.count() if current is not None else 0)
-    return publish_gated(merged, raw_rows, target)
+    newest = current_commit(spark, target)
+    stored = {p["bucket"]: (p["path"], p["rows"]) for p in (newest["parts"] or [])} if newest else {}
+    if newest is not None and newest["buckets"]:
+        buckets = newest["buckets"]
+    incoming = clean_projects(batch).withColumn("bucket", key_bucket("contract_id", buckets))
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = incoming.groupBy("bucket").count().collect()
+        touched = sorted(r["bucket"] for r in counts)
+        batch_rows = batch.count()
+        stored_rows = sum(rows for _, rows in stored.values())
+        if not touched:
+            # Nothing usable arrived: the stored table stays as it is.
+            return {"raw_rows": stored_rows + batch_rows, "clean_rows": stored_rows, "rewritten_buckets": 0}
+        old_paths = [stored[b][0] for b in touched if b in stored]
+        current = spark.read.parquet(*old_paths).select(*CLEAN_COLUMNS) if old_paths else None
+        merged = merge_clean(current, incoming.select(*CLEAN_COLUMNS)).withColumn(
+            "bucket", key_bucket("contract_id", buckets)
+        )
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept_rows = sum(rows for b, (_, rows) in stored.items() if b not in set(touched))
+            gates = pre_write_gates(stored_rows + batch_rows, merged.drop("bucket")).collect()
+            failed = [(r["check"], r["observed"], r["passed"]) for r in gates if not r["passed"]]
+            if failed:
+                raise GateFailure(failed)
+            per_bucket = {r["bucket"]: r["count"] for r in merged.groupBy("bucket").count().collect()}
+            version = f"{target.rstrip('/')}/versions/v-{stamp()}"
+            merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(version)
+        finally:
+            merged.unpersist()
+    finally:
+        incoming.unpersist()
+    new_parts = {b: (f"{version}/bucket={b}", n) for b, n in per_bucket.items()}
+    parts = {**{b: v for b, v in stored.items() if b not in set(touched)}, **new_parts}
+    rewritten_rows = sum(n for _, n in new_parts.values())
+    post = check_export(spark, [p for p, _ in new_parts.values()], rewritten_rows).collect()
+    failed = [(r["check"], r["observed"], r["passed"]) for r in post if not r["passed"]]
+    if failed:
+        raise GateFailure(failed)
+    commit(spark, target, version, parts=[(b, p, n) for b, (p, n) in sorted(parts.items())], buckets=buckets)
+    return {"raw_rows": stored_rows + batch_rows, "clean_rows": kept_rows + rewritten_rows,
+            "rewritten_buckets": len(new_parts)}
+

@@ -5,11 +5,13 @@ from outlay.sources.publish import (
     commit,
     commits,
     committed_tags,
+    current_commit,
     current_version,
     publish,
     read_appended,
     read_published,
     stage,
+    stamp,
 )
 from outlay.sources.readers import (
     conform_raw,
@@ -32,6 +34,7 @@ __all__ = [
     "committed_tags",
     "read_appended",
     "commit",
+    "current_commit",
     "conform_raw",
     "current_version",
     "is_csv_path",
@@ -47,6 +50,7 @@ __all__ = [
     "scan_source",
     "shared_dir",
     "stage",
+    "stamp",
     "table_path",
     "write_rows",
     "write_summary",

@@ -22,28 +22,37 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 VERSIONS = "versions"
-COMMIT_SCHEMA = "version string, committed_ns long, tag string"
+COMMIT_SCHEMA = (
+    "version string, committed_ns long, tag string, "
+    "parts array<struct<bucket:int,path:string,rows:long>>, buckets int"
+)
 
 
-def _stamp() -> str:
+def stamp() -> str:
+    """A name part that sorts by creation time and is unique across runs."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df: DataFrame, target: str, compression: str = "snappy") -> str:
     """Write ``df`` as a new, not yet visible version of ``target``."""
-    version = f"{target.rstrip('/')}/{VERSIONS}/v-{_stamp()}"
+    version = f"{target.rstrip('/')}/{VERSIONS}/v-{stamp()}"
     df.write.mode("errorifexists").option("compression", compression).parquet(version)
     return version
 
 
-def commit(spark: SparkSession, target: str, version: str, tag: str | None = None) -> None:
+def commit(spark: SparkSession, target: str, version: str, tag: str | None = None,
+           parts: list[tuple[int, str, int]] | None = None, buckets: int | None = None) -> None:
     """Make a staged version the current one with a one-row commit record.
 
     ``tag`` labels the commit, for example with a stream batch id, so a job
-    can tell later which of its steps already committed.
+    can tell later which of its steps already committed.  ``parts`` lists
+    (bucket, folder, rows) for a table kept in key buckets whose current
+    folders may come from different versions; readers then read exactly
+    those folders.  ``buckets`` records how many key buckets such a table
+    has, which must never change.
     """
-    record = spark.createDataFrame([(version, time.time_ns(), tag)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/{COMMITS}/c-{_stamp()}")
+    record = spark.createDataFrame([(version, time.time_ns(), tag, parts, buckets)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/{COMMITS}/c-{stamp()}")
 
 
 def commits(spark: SparkSession, target: str) -> DataFrame | None:
@@ -56,24 +65,31 @@ def commits(spark: SparkSession, target: str) -> DataFrame | None:
     return records
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Path of the newest committed version, or None before the first commit."""
+def current_commit(spark: SparkSession, target: str):
+    """The newest commit record (a Row), or None before the first commit."""
     records = commits(spark, target)
     if records is None:
         return None
     try:
-        newest = records.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).first()
+        return records.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).first()
     except AnalysisException:
         return None
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest committed version, or None before the first commit."""
+    newest = current_commit(spark, target)
     return None if newest is None else newest["version"]
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """Read the current version of a published table."""
-    version = current_version(spark, target)
-    if version is None:
+    newest = current_commit(spark, target)
+    if newest is None:
         raise FileNotFoundError(f"nothing has been published at {target}")
-    return spark.read.parquet(version)
+    if newest["parts"]:
+        return spark.read.parquet(*[p["path"] for p in newest["parts"]])
+    return spark.read.parquet(newest["version"])
 
 
 def publish(df: DataFrame, target: str, compression: str = "snappy") -> str:

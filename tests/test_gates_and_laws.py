@@ -154,3 +154,22 @@ def test_jv_groups_match_brute_force(spark):
     want = brute_force_groups(split)
     assert {f: r["group_name"] for f, r in got.items()} == want
     assert got["A"]["group_size"] == 4 and got["G"]["projects"] == 2 and got["H"]["projects"] == 1
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from outlay.sources import current_commit
+
+    target = os.path.join(scratch_dir, "bucketed")
+    first = raw_frame(spark, [raw_row(f"K{i}") for i in range(40)])
+    upsert.upsert_batch(spark, first, target, buckets=8)
+    before = {p["bucket"]: p["path"] for p in current_commit(spark, target)["parts"]}
+    late = raw_frame(spark, [raw_row("K3", completion=D(2024, 1, 1), description="newer")])
+    result = upsert.upsert_batch(spark, late, target, buckets=99)
+    after = {p["bucket"]: p["path"] for p in current_commit(spark, target)["parts"]}
+    assert result["rewritten_buckets"] == 1 and current_commit(spark, target)["buckets"] == 8
+    assert sum(before[b] != after[b] for b in before) == 1
+    table = {r["contract_id"]: r["description"] for r in read_published(spark, target).collect()}
+    assert len(table) == 40 and table["K3"] == "newer"
+    nothing = raw_frame(spark, [raw_row(None), raw_row("K9", budget=0.0)])
+    assert upsert.upsert_batch(spark, nothing, target)["rewritten_buckets"] == 0
+    assert {p["bucket"]: p["path"] for p in current_commit(spark, target)["parts"]} == after
