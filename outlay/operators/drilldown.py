@@ -380,9 +380,11 @@ def answer_global_requests(reqs: DataFrame, df: DataFrame) -> DataFrame:
 def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
     """(request, row) pairs of local requests: a band join on log budget buckets.
 
-    Each request is expanded to the budget buckets its range covers and
-    joined on the bucket and the labels it sets (one equi-join per label
-    pattern); exact range checks then drop the boundary candidates.
+    Each request is expanded to the budget buckets its range covers.  Each
+    row offers its four label patterns (its region or any region, its
+    category or any category), so one equi-join on the bucket and null-safe
+    label equality meets every request with exactly the rows of its labels;
+    exact range checks then drop the boundary candidates.
 
     Columns: request_id, category, infra_year, status, contractor, budget, progress.
     """
@@ -392,34 +394,33 @@ def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) ->
     )
     hi_bucket = F.greatest(budget_bucket(millions(F.col("budget_max_m")), per_octave), lo_bucket)
     buckets = F.when(F.col("budget_max_m") >= F.col("budget_min_m"), F.sequence(lo_bucket, hi_bucket))
-    local = reqs.withColumn("bucket", F.explode(F.coalesce(buckets, F.array().cast("array<int>"))))
+    local = reqs.withColumn("bucket", F.explode(F.coalesce(buckets, F.array().cast("array<int>")))).select(
+        "request_id", "q_region", "q_category", "budget_min_m", "budget_max_m", "progress_min", "progress_max",
+        "date_from", "bucket",
+    )
+    none = F.lit(None).cast("string")
+    patterns = F.array(
+        F.struct(F.col("region").alias("p_region"), F.col("category").alias("p_category")),
+        F.struct(F.col("region").alias("p_region"), none.alias("p_category")),
+        F.struct(none.alias("p_region"), F.col("category").alias("p_category")),
+        F.struct(none.alias("p_region"), none.alias("p_category")),
+    )
     rows = df.select(
-        "region", "category", "infra_year", "status", "contractor", "budget", "progress", "start_date",
-        F.greatest(budget_bucket(F.col("budget"), per_octave), lo_floor).alias("bucket"),
+        "category", "infra_year", "status", "contractor", "budget", "progress", "start_date",
+        F.greatest(budget_bucket(F.col("budget"), per_octave), lo_floor).alias("row_bucket"),
+        F.inline(patterns),
+    )
+    on = (
+        (F.col("bucket") == F.col("row_bucket"))
+        & F.col("q_region").eqNullSafe(F.col("p_region"))
+        & F.col("q_category").eqNullSafe(F.col("p_category"))
     )
     in_range = range_condition(
         F.col("budget_min_m"), F.col("budget_max_m"), F.col("progress_min"), F.col("progress_max"), F.col("date_from")
     )
-    matched = None
-    for by_region in (True, False):
-        for by_category in (True, False):
-            pattern = (F.col("q_region").isNotNull() if by_region else F.col("q_region").isNull()) & (
-                F.col("q_category").isNotNull() if by_category else F.col("q_category").isNull()
-            )
-            keys = ["bucket"]
-            side = local.where(pattern)
-            if by_region:
-                side = side.withColumn("region", F.col("q_region"))
-                keys.append("region")
-            if by_category:
-                side = side.withColumn("category", F.col("q_category"))
-                keys.append("category")
-            side = side.select("request_id", "budget_min_m", "budget_max_m", "progress_min", "progress_max",
-                               "date_from", *keys)
-            pairs = side.join(rows, keys, "inner").where(in_range)
-            pairs = pairs.select("request_id", "category", "infra_year", "status", "contractor", "budget", "progress")
-            matched = pairs if matched is None else matched.unionByName(pairs)
-    return matched
+    return local.join(rows, on, "inner").where(in_range).select(
+        "request_id", "category", "infra_year", "status", "contractor", "budget", "progress"
+    )
 
 
 def answer_local_requests(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
