@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.functions import exact_sum
 
 # Panels of the drill-down, in display order.
 PANELS = ["kpi", "category", "year", "status", "contractor"]

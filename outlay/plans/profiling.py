@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.operators import profiling
 from outlay.plans import sqlparts as q
 from outlay.plans.drilldown import published_rows
-from outlay.sources import read_table, resolve_source, scan_source
+from outlay.sources import read_table, scan_source
 
 RAW_KEY = "contractId"
 
@@ -18,7 +18,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_raw_projects(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Audit the raw contract input, chosen and read by its extension."""
-    raw = scan_source(spark, folder, path or resolve_source(folder))
+    raw = scan_source(spark, folder, path)
     return profiling.audit(raw, RAW_KEY)
 
 

@@ -24,7 +24,6 @@ from outlay.sources import (
     publish,
     read_published,
     read_table,
-    resolve_source,
     scan_source,
     write_rows,
 )
@@ -76,7 +75,7 @@ def clean_validate_publish(spark: SparkSession, folder: str, out: str | None = N
     else the folder's CSV export, else its Parquet table.
     """
     target = out or f"{new_run_dir(spark, 'publish')}/{CLEANED_TABLE}"
-    raw = scan_source(spark, folder, path or resolve_source(folder))
+    raw = scan_source(spark, folder, path)
     publish_clean(spark, raw, target)
     return read_published(spark, target)
 
@@ -88,7 +87,7 @@ def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     published from a rejected table.
     """
     root = out or new_run_dir(spark, "refresh")
-    raw = scan_source(spark, folder, resolve_source(folder))
+    raw = scan_source(spark, folder)
     result = publish_clean(spark, raw, f"{root}/{CLEANED_TABLE}")
     light = cleaning.normalize_projects(conform_raw(raw))
     _, counts = publish_summaries(light, root)

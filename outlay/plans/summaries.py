@@ -69,7 +69,8 @@ def publish_summaries(light: DataFrame, out: str, top_n: int = 50) -> tuple[Data
             log.info("light view: %s rows, budget %s", totals["project_count"], totals["total_budget"])
         counts, versions = {}, {}
         for name, (cols, order) in SUMMARY_LAYOUT.items():
-            table = ranked.where(F.col("summary") == name).orderBy(order).selectExpr(*cols)
+            # One sorted file per summary; the projection after the sort keeps its order.
+            table = ranked.where(F.col("summary") == name).coalesce(1).sortWithinPartitions(order).selectExpr(*cols)
             versions[name], counts[name] = write_summary_version(table, out, name)
     finally:
         ranked.unpersist()

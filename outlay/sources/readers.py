@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,24 +66,34 @@ def is_csv_path(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def resolve_source(raw_folder: str, path: str | None = None,
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, checked through Spark so any file system works."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def resolve_source(raw_folder: str, path: str | None = None, spark: SparkSession | None = None,
                    csv_name: str = "raw_dataset.csv", parquet_name: str = "raw_projects.parquet") -> str:
     """Pick the raw input: an explicit path, else the folder's CSV, else its Parquet.
 
-    The existence check runs on the driver's file system view of the folder,
-    which suits local and mounted folders; pass ``path`` for object stores.
+    With a session the CSV is looked up through Spark's file systems (HDFS,
+    object stores); without one, on the driver's local view of the folder.
     """
     if path:
         return path
     csv_path = f"{raw_folder.rstrip('/')}/{csv_name}"
-    if os.path.exists(csv_path):
+    found = path_exists(spark, csv_path) if spark is not None else os.path.exists(csv_path)
+    if found:
         return csv_path
     return f"{raw_folder.rstrip('/')}/{parquet_name}"
 
 
 def scan_source(spark: SparkSession, raw_folder: str, path: str | None = None) -> DataFrame:
     """Read the resolved raw input with the reader its extension selects."""
-    chosen = resolve_source(raw_folder, path)
+    chosen = resolve_source(raw_folder, path, spark)
     if is_csv_path(chosen):
         return scan_csv(spark, chosen)
     return scan_parquet(spark, chosen)

@@ -23,11 +23,13 @@ def write_summary(df: DataFrame, folder: str, name: str, order_by: list | None =
 def write_summary_version(df: DataFrame, folder: str, name: str, order_by: list | None = None) -> tuple[str, int]:
     """Publish one summary as ZSTD Parquet, reopen it and return its row count.
 
-    Summaries are small; ``order_by`` sorts the rows before writing so the
-    file reads back in ranked order.  Returns the committed version path and
-    the row count of the reopened copy.
+    Summaries are small (one row per label), so they are written as one file
+    sorted by ``order_by``, which reads back in ranked order without a
+    range-partitioning pass.  Returns the committed version path and the row
+    count of the reopened copy.
     """
-    out = df.orderBy(*order_by) if order_by else df
+    out = df.coalesce(1)
+    out = out.sortWithinPartitions(*order_by) if order_by else out
     target = f"{folder.rstrip('/')}/{name}"
     version = publish(out, target, compression="zstd")
     return version, df.sparkSession.read.parquet(version).count()

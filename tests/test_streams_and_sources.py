@@ -73,6 +73,10 @@ def test_csv_reader_keeps_odd_text(spark, scratch_dir):
         out.write('"B",,2.0,\n')
         out.write('" C ","line one\nline two ""quoted""\t",3,"2021-05-06"\n')
     assert resolve_source(scratch_dir, path) == path
+    assert resolve_source(scratch_dir, spark=spark).endswith("raw_projects.parquet")
+    with open(os.path.join(scratch_dir, "raw_dataset.csv"), "w", encoding="utf-8") as out:
+        out.write("contractId\nA\n")
+    assert resolve_source(scratch_dir, spark=spark).endswith("raw_dataset.csv")
     df = scan_source(spark, scratch_dir, path)
     assert dict(df.dtypes) == {"contractId": "string", "description": "string", "budget": "double",
                                "startDate": "date"}
