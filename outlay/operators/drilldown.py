@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 PANELS = ["kpi", "category", "year", "status", "contractor"]
 # Panels cut to their largest entries.
 TOP_PANELS = {"category": 10, "contractor": 10}
-# Dimension column behind each breakdown panel.
-PANEL_COLUMNS = {"category": "category", "year": "infra_year", "status": "status", "contractor": "contractor"}
 MILLION = 1_000_000
 
 
