@@ -22,15 +22,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Panels of the drill-down, in display order.
-PANELS = ["kpi", "category", "year", "status", "contractor"]
-# Panels cut to their largest entries.
+# Panels cut to their largest entries, and how many entries they keep.
 TOP_PANELS = {"category": 10, "contractor": 10}
 MILLION = 1_000_000
 
 
-
 @dataclass(frozen=True)
 class DrillFilter:
     """One dashboard filter state.
@@ -305,10 +301,10 @@ ALL_KEYS = ["f_region", "f_category"]
 def drill_cube(df: DataFrame) -> DataFrame:
     """Panels for every global filter: each region, category, pair, and all.
 
-    Cells are first aggregated per (region, category, panel, label) and then
-    rolled up over region and category, so the expansion happens on the
-    aggregated cells rather than on the rows.  ``f_region`` / ``f_category``
-    null means the filter leaves that label open.
+    Rows are aggregated once per (region, category, panel, label); the four
+    ways of leaving region or category open are then rolled up from those
+    cells, so that fourfold expansion touches aggregated cells, not rows.
+    ``f_region`` / ``f_category`` null means the filter leaves that label open.
 
     Columns: f_region, f_category, panel, label, position, n, total_budget, avg_progress.
     """
