@@ -44,13 +44,13 @@ def summary_top_contractors(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.summary_top_contractors(_light(spark, folder))
 
 
-# Column layout of each published summary table and its ranked order.
+# Column layout of each published summary table (rows are written in rank order).
 SUMMARY_LAYOUT = {
-    "by_category": (["label AS category", "project_count", "total_budget", "avg_progress"], "position"),
-    "by_region": (["label AS region", "project_count", "total_budget"], "position"),
-    "by_year": (["year", "project_count", "total_budget"], "position"),
-    "by_status": (["label AS status", "project_count", "total_budget"], "position"),
-    "top_contractors": (["label AS contractor", "project_count", "total_budget"], "position"),
+    "by_category": ["label AS category", "project_count", "total_budget", "avg_progress"],
+    "by_region": ["label AS region", "project_count", "total_budget"],
+    "by_year": ["year", "project_count", "total_budget"],
+    "by_status": ["label AS status", "project_count", "total_budget"],
+    "top_contractors": ["label AS contractor", "project_count", "total_budget"],
 }
 
 
@@ -68,9 +68,10 @@ def publish_summaries(light: DataFrame, out: str, top_n: int = 50) -> tuple[Data
         if totals is not None:
             log.info("light view: %s rows, budget %s", totals["project_count"], totals["total_budget"])
         counts, versions = {}, {}
-        for name, (cols, order) in SUMMARY_LAYOUT.items():
+        for name, cols in SUMMARY_LAYOUT.items():
             # One sorted file per summary; the projection after the sort keeps its order.
-            table = ranked.where(F.col("summary") == name).coalesce(1).sortWithinPartitions(order).selectExpr(*cols)
+            table = ranked.where(F.col("summary") == name).coalesce(1).sortWithinPartitions("position")
+            table = table.selectExpr(*cols)
             versions[name], counts[name] = write_summary_version(table, out, name)
     finally:
         ranked.unpersist()
