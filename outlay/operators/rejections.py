@@ -7,6 +7,7 @@ or blank), ``bad_budget`` (budget null or not positive), ``superseded``
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from outlay.functions import exact_sum, trim_spaces
 from outlay.operators.cleaning import keep_latest, strict_columns, strict_order
 from outlay.operators.common import side_by_side
 from outlay.schema import RAW_COLUMNS
+from outlay.sources.workspace import shared_dir
 
 REASONS = ["no_key", "bad_budget", "superseded", "kept"]
 
@@ -64,15 +66,22 @@ def drop_reasons(raw: DataFrame) -> DataFrame:
 def with_row_ids(raw: DataFrame) -> DataFrame:
     """Add a stable row identity: source file and row position within it.
 
-    Parquet scans expose both as hidden metadata, so the identity survives
-    task retries and re-planning; other sources fall back to a generated id.
+    Parquet scans expose both as hidden metadata, so the identity is the same
+    however often a task is retried.  Other sources get a generated id, and
+    the tagged rows are checkpointed to the shared folder so that recomputing
+    a lost partition cannot renumber them.
     """
     try:
         return raw.withColumn("_row_file", F.col("_metadata.file_path")).withColumn(
             "_row_index", F.col("_metadata.row_index")
         )
-    except Exception:
-        return raw.withColumn("_row_file", F.lit("")).withColumn("_row_index", F.monotonically_increasing_id())
+    except AnalysisException:
+        shared_dir(raw.sparkSession)
+        return (
+            raw.withColumn("_row_file", F.lit(""))
+            .withColumn("_row_index", F.monotonically_increasing_id())
+            .checkpoint()
+        )
 
 
 def tag_rejections(raw: DataFrame) -> DataFrame:

@@ -173,3 +173,9 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
     nothing = raw_frame(spark, [raw_row(None), raw_row("K9", budget=0.0)])
     assert upsert.upsert_batch(spark, nothing, target)["rewritten_buckets"] == 0
     assert {p["bucket"]: p["path"] for p in current_commit(spark, target)["parts"]} == after
+
+
+def test_quarantine_keeps_one_of_identical_copies_without_file_metadata(spark):
+    raw = raw_frame(spark, [raw_row("A"), raw_row("A"), raw_row(None), raw_row("B", budget=0.0)])
+    tagged = sorted([(r["contractId"], r["reason"]) for r in rejections.tag_rejections(raw).collect()], key=str)
+    assert tagged == [("A", "superseded"), ("B", "bad_budget"), (None, "no_key")]
