@@ -57,6 +57,7 @@ def millions(c: Column) -> Column:
 
 
 def label_condition(region: str | Column | None, category: str | Column | None) -> Column:
+    """Exact equality on region and category; a None label adds no condition."""
     cond = F.lit(True)
     if region is not None:
         cond = cond & (F.col("region") == (region if isinstance(region, Column) else F.lit(region)))
@@ -88,6 +89,7 @@ def range_condition(budget_lo_m, budget_hi_m, progress_lo, progress_hi, date_fro
 
 
 def filter_condition(f: DrillFilter) -> Column:
+    """The whole condition of a filter state: labels always, ranges in local scope only."""
     cond = label_condition(f.region, f.category)
     if f.is_local:
         cond = cond & range_condition(f.budget_lo_m, f.budget_hi_m, f.progress_lo, f.progress_hi, f.date_from)
@@ -108,6 +110,7 @@ def filter_local(df: DataFrame, f: DrillFilter) -> DataFrame:
 
 
 def apply_filter(df: DataFrame, f: DrillFilter) -> DataFrame:
+    """Rows selected by a filter state."""
     return df.where(filter_condition(f))
 
 

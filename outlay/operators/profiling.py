@@ -38,6 +38,7 @@ def profile_schema(df: DataFrame) -> DataFrame:
 
 
 def profile_row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeated rows and null keys included."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 

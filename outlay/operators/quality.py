@@ -36,6 +36,7 @@ def _checks(df: DataFrame, checks: list[tuple[str, Column, Column]], observed_ty
 
 
 def null_checks(cols: list[str] = CORE_COLUMNS) -> list[tuple[str, Column, Column]]:
+    """A (name, null count, passed) check per column."""
     out = []
     for c in cols:
         n = F.count_if(F.col(c).isNull())

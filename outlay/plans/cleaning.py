@@ -18,6 +18,7 @@ from outlay.sources import read_table, scan_parquet, scan_source, table_path
 
 
 def raw_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw contract table of a data folder."""
     return read_table(spark, folder, "raw_projects")
 
 

@@ -25,67 +25,83 @@ def published_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct regions and categories for the filter pickers."""
     return drilldown.facet_values(published_rows(spark, folder))
 
 
 def budget_ceiling(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget slider's upper bound in millions."""
     return drilldown.budget_ceiling(published_rows(spark, folder))
 
 
 def filter_global(spark: SparkSession, folder: str, region: str | None = DEFAULT_REGION,
                   category: str | None = None) -> DataFrame:
+    """Strict rows of one region (and optionally one category)."""
     return drilldown.filter_global(published_rows(spark, folder), region, category)
 
 
 def filter_local(spark: SparkSession, folder: str, f: DrillFilter = SAMPLE_LOCAL) -> DataFrame:
+    """Strict rows inside a local filter's ranges and date bound."""
     return drilldown.filter_local(published_rows(spark, folder), f)
 
 
 def drill_kpis(spark: SparkSession, folder: str, f: DrillFilter = DEFAULT_FILTER) -> DataFrame:
+    """The KPI row (count, budget, mean progress) under a filter."""
     return drilldown.drill_kpis(published_rows(spark, folder), f)
 
 
 def drill_top_categories(spark: SparkSession, folder: str, f: DrillFilter = DEFAULT_FILTER) -> DataFrame:
+    """The ten categories with the largest budget under a filter."""
     return drilldown.drill_top_categories(published_rows(spark, folder), f)
 
 
 def drill_by_year(spark: SparkSession, folder: str, f: DrillFilter = DEFAULT_FILTER) -> DataFrame:
+    """Budget per year under a filter, oldest first."""
     return drilldown.drill_by_year(published_rows(spark, folder), f)
 
 
 def drill_by_status(spark: SparkSession, folder: str, f: DrillFilter = DEFAULT_FILTER) -> DataFrame:
+    """Row count per status under a filter, most frequent first."""
     return drilldown.drill_by_status(published_rows(spark, folder), f)
 
 
 def drill_top_contractors(spark: SparkSession, folder: str, f: DrillFilter = DEFAULT_FILTER) -> DataFrame:
+    """The ten contractors with the largest budget under a filter."""
     return drilldown.drill_top_contractors(published_rows(spark, folder), f)
 
 
 def dashboard_drilldown(spark: SparkSession, folder: str, f: DrillFilter = DrillFilter()) -> DataFrame:
+    """KPI row and the four breakdowns for one filter state, in long form."""
     return drilldown.drill_panels(published_rows(spark, folder), f)
 
 
 def dashboard_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, pickers and budget ceiling the dashboard loads first."""
     return panels.dashboard_options(published_rows(spark, folder))
 
 
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each map feature flagged by whether its region has contracts."""
     return panels.region_coverage(read_table(spark, folder, "region_shapes"), published_rows(spark, folder))
 
 
 def global_filter_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI rows for every region, category, pair and all."""
     return panels.global_filter_kpis(published_rows(spark, folder))
 
 
 def spend_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and budget per region and year, for every region filter at once."""
     return panels.spend_by_region_year(published_rows(spark, folder))
 
 
 def top_categories_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest categories by budget within each region."""
     return panels.top_per_region(published_rows(spark, folder), "category")
 
 
 def top_contractors_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest contractors by budget within each region."""
     return panels.top_per_region(published_rows(spark, folder), "contractor")
 
 

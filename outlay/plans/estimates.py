@@ -11,20 +11,24 @@ from outlay.sources import read_table
 
 
 def approx_distinct_contractors_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and estimated distinct contractors per region of the strict table."""
     return estimates.approx_distinct_by(published_rows(spark, folder), "region", "contractor")
 
 
 def approx_budget_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile budget per category."""
     return estimates.approx_percentiles_by(
         published_rows(spark, folder), "category", "budget", {"p50": 0.5, "p90": 0.9}
     )
 
 
 def approx_distinct_per_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nulls and estimated distinct values of every raw column."""
     return estimates.approx_distinct_per_column(read_table(spark, folder, "raw_projects"))
 
 
 def contractor_jv_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Firms grouped through joint-venture labels, with group size and projects."""
     return graph.contractor_groups(published_rows(spark, folder))
 
 

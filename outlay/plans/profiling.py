@@ -23,22 +23,27 @@ def audit_raw_projects(spark: SparkSession, folder: str, path: str | None = None
 
 
 def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the raw table with their Spark types."""
     return profiling.profile_schema(_raw(spark, folder))
 
 
 def profile_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of the raw table."""
     return profiling.profile_row_count(_raw(spark, folder))
 
 
 def profile_missingness(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and blanks of the raw columns that have any."""
     return profiling.profile_missingness(_raw(spark, folder))
 
 
 def profile_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-row duplicates of the raw table over its scalar columns."""
     return profiling.profile_duplicate_rows(_raw(spark, folder))
 
 
 def profile_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows per raw contract key."""
     return profiling.profile_duplicate_keys(_raw(spark, folder), RAW_KEY)
 
 

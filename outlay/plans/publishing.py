@@ -34,18 +34,22 @@ CLEANED_TABLE = "cleaned_dataset"
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null gate on the nine core columns of the strict table."""
     return quality.check_not_null(published_rows(spark, folder))
 
 
 def check_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate on the smallest strict budget."""
     return quality.check_positive(published_rows(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness gate on the strict contract key."""
     return quality.check_unique(published_rows(spark, folder))
 
 
 def check_row_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, clean and dropped counts with the 0 < clean <= raw gate."""
     raw = read_table(spark, folder, "raw_projects")
     return quality.check_row_bounds(raw, cleaning.clean_projects(raw))
 
@@ -101,6 +105,7 @@ def write_rows_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows and budget per reason the strict clean drops or keeps them."""
     return rejections.drop_reasons(read_table(spark, folder, "raw_projects"))
 
 

@@ -18,6 +18,7 @@ def trim(expr: str) -> str:
 
 
 def blank_null(expr: str) -> str:
+    """DuckDB form of trimming to null."""
     return f"nullif({trim(expr)}, '')"
 
 
@@ -31,10 +32,12 @@ def year_text(expr: str) -> str:
 
 
 def money(expr: str) -> str:
+    """DuckDB form of the money cast."""
     return f"CAST(CAST(round({expr} * 100) AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2))"
 
 
 def province(expr: str) -> str:
+    """DuckDB form of the province clean."""
     stripped = f"regexp_replace({expr}, '[ \\t\\n\\f\\r]*DEO$', '')"
     return f"coalesce({blank_null(stripped)}, 'Unknown')"
 

@@ -21,26 +21,32 @@ def _light(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and budget total of the light relation."""
     return summaries.summary_totals(_light(spark, folder))
 
 
 def summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per raw category, largest budget first."""
     return summaries.summary_by_category(_light(spark, folder))
 
 
 def summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per raw region label, largest budget first."""
     return summaries.summary_by_region(_light(spark, folder))
 
 
 def summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per year, oldest first."""
     return summaries.summary_by_year(_light(spark, folder))
 
 
 def summary_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per status, most frequent first."""
     return summaries.summary_by_status(_light(spark, folder))
 
 
 def summary_top_contractors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 contractors with the largest budget."""
     return summaries.summary_top_contractors(_light(spark, folder))
 
 

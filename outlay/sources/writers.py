@@ -17,6 +17,7 @@ def write_rows(df: DataFrame, target: str) -> DataFrame:
 
 
 def write_summary(df: DataFrame, folder: str, name: str, order_by: list | None = None) -> int:
+    """Publish one summary as ZSTD Parquet and return the reopened row count."""
     return write_summary_version(df, folder, name, order_by)[1]
 
 
