@@ -53,3 +53,30 @@ EXACT_DISTINCT_PER_COLUMN_SQL = " UNION ALL ".join(
         "longitude",
     ]
 )
+
+# Firm names per strict contractor label, then every name each firm reaches
+# through joint labels; a group is named by the smallest reachable name.
+CONTRACTOR_JV_GROUPS_SQL = f"""
+WITH RECURSIVE
+labels AS (
+  SELECT CASE WHEN contractor LIKE '% (JV)'
+              THEN list_distinct(list_transform(string_split(left(contractor, length(contractor) - 5), ' / '),
+                                                lambda x: {q.trim('x')}))
+              ELSE [contractor] END AS names
+  FROM {_CLEAN}),
+firms AS (SELECT unnest(names) AS name FROM labels),
+joint AS (SELECT names FROM labels WHERE len(names) > 1),
+links AS (
+  SELECT DISTINCT a.x AS src, b.y AS dst
+  FROM joint, unnest(joint.names) AS a(x), unnest(joint.names) AS b(y)
+  WHERE a.x <> b.y),
+reach(name, seen) AS (
+  SELECT DISTINCT name, name FROM firms
+  UNION
+  SELECT l.dst, r.seen FROM reach r JOIN links l ON r.name = l.src),
+groups AS (SELECT name, min(seen) AS group_name FROM reach GROUP BY name),
+sizes AS (SELECT group_name, count(*) AS group_size FROM groups GROUP BY group_name),
+projects AS (SELECT name, count(*) AS projects FROM firms GROUP BY name)
+SELECT g.name AS firm, g.group_name, s.group_size, p.projects
+FROM groups g JOIN sizes s USING (group_name) JOIN projects p USING (name)
+"""

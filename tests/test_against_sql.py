@@ -60,6 +60,7 @@ CASES = [
     (publishing, "write_rows_job", "WRITE_ROWS_SQL"),
     (publishing, "refresh_all"),
     (publishing, "drop_reasons"),
+    (estimates, "contractor_jv_groups"),
 ]
 
 ORDERED = {"summary_by_category", "summary_by_region", "summary_by_year", "summary_by_status",
