@@ -37,6 +37,10 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     the last row keeps a column as string.  Quoted fields may span lines, a
     quoted empty field stays ``''`` and an unquoted empty field is null.
     Surrounding spaces are kept.  Pass ``schema`` to skip inference.
+
+    At scale: inference is an extra full pass over the input, and a file
+    whose quoted fields may span lines cannot be split between tasks, so a
+    large export should arrive as many files, or with a schema.
     """
     opts = {
         "header": "true",
