@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,12 +74,17 @@ def publish_summaries(light: DataFrame, out: str, top_n: int = 50) -> tuple[Data
         totals = ranked.where(F.col("summary") == "totals").first()
         if totals is not None:
             log.info("light view: %s rows, budget %s", totals["project_count"], totals["total_budget"])
-        counts, versions = {}, {}
-        for name, cols in SUMMARY_LAYOUT.items():
+        def write_one(name: str) -> tuple[str, int]:
             # One sorted file per summary; the projection after the sort keeps its order.
             table = ranked.where(F.col("summary") == name).coalesce(1).sortWithinPartitions("position")
-            table = table.selectExpr(*cols)
-            versions[name], counts[name] = write_summary_version(table, out, name)
+            return write_summary_version(table.selectExpr(*SUMMARY_LAYOUT[name]), out, name)
+
+        # The five writes are independent small jobs; submitting them together
+        # overlaps their scheduling latency.
+        with ThreadPoolExecutor(max_workers=len(SUMMARY_LAYOUT)) as pool:
+            written = dict(zip(SUMMARY_LAYOUT, pool.map(write_one, SUMMARY_LAYOUT)))
+        versions = {name: v for name, (v, _) in written.items()}
+        counts = {name: n for name, (_, n) in written.items()}
     finally:
         ranked.unpersist()
     spark = light.sparkSession
