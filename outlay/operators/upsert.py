@@ -23,9 +23,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.operators.cleaning import clean_projects, keep_latest, strict_order
-from outlay.operators.quality import GateFailure, check_export, pre_write_gates
-from outlay.schema import CLEAN_COLUMNS
+from outlay.functions import trim_spaces
+from outlay.operators.cleaning import clean_projects, keep_latest, strict_order, usable_condition
+from outlay.operators.quality import GateFailure, pre_write_gates
+from outlay.schema import CLEAN_COLUMNS, CORE_COLUMNS
 from outlay.sources import commit, conform_raw, current_commit, stamp
 
 # Key buckets of a new incrementally maintained table.  A table keeps the
@@ -63,43 +64,41 @@ def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets
     stored = {p["bucket"]: (p["path"], p["rows"]) for p in (newest["parts"] or [])} if newest else {}
     if newest is not None and newest["buckets"]:
         buckets = newest["buckets"]
-    incoming = clean_projects(batch).withColumn("bucket", key_bucket("contract_id", buckets))
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    stored_rows = sum(rows for _, rows in stored.values())
+    # One pass over the batch: its size and the buckets its usable keys fall in.
+    usable_bucket = F.when(usable_condition(), key_bucket(trim_spaces("contractId"), buckets))
+    seen = batch.agg(F.count(F.lit(1)).alias("rows"), F.collect_set(usable_bucket).alias("buckets")).first()
+    batch_rows, touched = seen["rows"], sorted(seen["buckets"])
+    if not touched:
+        # Nothing usable arrived: the stored table stays as it is.
+        return {"raw_rows": stored_rows + batch_rows, "clean_rows": stored_rows, "rewritten_buckets": 0}
+    old_paths = [stored[b][0] for b in touched if b in stored]
+    current = spark.read.parquet(*old_paths).select(*CLEAN_COLUMNS) if old_paths else None
+    merged = merge_clean(current, clean_projects(batch)).withColumn("bucket", key_bucket("contract_id", buckets))
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = incoming.groupBy("bucket").count().collect()
-        touched = sorted(r["bucket"] for r in counts)
-        batch_rows = batch.count()
-        stored_rows = sum(rows for _, rows in stored.values())
-        if not touched:
-            # Nothing usable arrived: the stored table stays as it is.
-            return {"raw_rows": stored_rows + batch_rows, "clean_rows": stored_rows, "rewritten_buckets": 0}
-        old_paths = [stored[b][0] for b in touched if b in stored]
-        current = spark.read.parquet(*old_paths).select(*CLEAN_COLUMNS) if old_paths else None
-        merged = merge_clean(current, incoming.select(*CLEAN_COLUMNS)).withColumn(
-            "bucket", key_bucket("contract_id", buckets)
-        )
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            kept_rows = sum(rows for b, (_, rows) in stored.items() if b not in set(touched))
-            gates = pre_write_gates(stored_rows + batch_rows, merged.drop("bucket")).collect()
-            failed = [(r["check"], r["observed"], r["passed"]) for r in gates if not r["passed"]]
-            if failed:
-                raise GateFailure(failed)
-            per_bucket = {r["bucket"]: r["count"] for r in merged.groupBy("bucket").count().collect()}
-            version = f"{target.rstrip('/')}/versions/v-{stamp()}"
-            merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(version)
-        finally:
-            merged.unpersist()
+        gates = pre_write_gates(stored_rows + batch_rows, merged.drop("bucket")).collect()
+        failed = [(r["check"], r["observed"], r["passed"]) for r in gates if not r["passed"]]
+        if failed:
+            raise GateFailure(failed)
+        merged_rows = int(next(r["observed"] for r in gates if r["check"] == "row_bounds"))
+        version = f"{target.rstrip('/')}/versions/v-{stamp()}"
+        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(version)
     finally:
-        incoming.unpersist()
-    new_parts = {b: (f"{version}/bucket={b}", n) for b, n in per_bucket.items()}
-    parts = {**{b: v for b, v in stored.items() if b not in set(touched)}, **new_parts}
-    rewritten_rows = sum(n for _, n in new_parts.values())
-    post = check_export(spark, [p for p, _ in new_parts.values()], rewritten_rows).collect()
-    failed = [(r["check"], r["observed"], r["passed"]) for r in post if not r["passed"]]
+        merged.unpersist()
+    # Reopen the written buckets: per-bucket row counts and the null checks in one pass.
+    reopened = spark.read.parquet(version).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_COLUMNS]
+    ).collect()
+    per_bucket = {r["bucket"]: r["rows"] for r in reopened}
+    nulls = {c: sum(r[c] for r in reopened) for c in CORE_COLUMNS}
+    failed = [(f"not_null:{c}", n, False) for c, n in nulls.items() if n]
+    if sum(per_bucket.values()) != merged_rows:
+        failed.append(("row_count", sum(per_bucket.values()), False))
     if failed:
         raise GateFailure(failed)
+    new_parts = {b: (f"{version}/bucket={b}", n) for b, n in per_bucket.items()}
+    parts = {**{b: v for b, v in stored.items() if b not in set(touched)}, **new_parts}
     commit(spark, target, version, parts=[(b, p, n) for b, (p, n) in sorted(parts.items())], buckets=buckets)
-    return {"raw_rows": stored_rows + batch_rows, "clean_rows": kept_rows + rewritten_rows,
+    return {"raw_rows": stored_rows + batch_rows, "clean_rows": sum(n for _, n in parts.values()),
             "rewritten_buckets": len(new_parts)}
-
