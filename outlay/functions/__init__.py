@@ -2,6 +2,7 @@
 
 from outlay.functions.numeric import (
     exact_sum,
+    mean_from_sum,
     parse_year,
     round_half_up,
     round_scaled,
@@ -26,6 +27,7 @@ __all__ = [
     "exact_sum",
     "is_blank",
     "label_or_default",
+    "mean_from_sum",
     "parse_year",
     "round_half_up",
     "round_scaled",

@@ -61,3 +61,15 @@ def exact_sum(c: str | Column, scale: int = 6) -> Column:
 def round_half_up(c: Column, places: int) -> Column:
     """Round a decimal value half up and return it as double."""
     return F.round(c, places).cast("double")
+
+
+def mean_from_sum(total: Column, count: Column) -> Column:
+    """Mean as double from an exact decimal sum and a count; null when the count is 0.
+
+    The division runs in decimal with 20 fractional digits and is converted
+    to double once, so the result is the double nearest the exact mean (an
+    average of doubles, or a decimal average cut to fewer digits, can be off
+    in the last places).  Sums up to 10**18 are supported.
+    """
+    quotient = total.cast("decimal(24,6)") / count.cast("decimal(20,0)")
+    return F.when(count > 0, quotient.cast("double"))

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions import mean_from_sum
+
 # Panels cut to their largest entries, and how many entries they keep.
 TOP_PANELS = {"category": 10, "contractor": 10}
 MILLION = 1_000_000
@@ -127,7 +129,7 @@ def drill_kpis(df: DataFrame, f: DrillFilter) -> DataFrame:
     return apply_filter(df, f).agg(
         F.count(F.lit(1)).alias("projects"),
         F.coalesce(_money_sum().cast("double"), F.lit(0.0)).alias("budget"),
-        F.coalesce(F.avg(F.col("progress").cast("decimal(38,6)")).cast("double"), F.lit(0.0)).alias("progress"),
+        F.coalesce(mean_from_sum(_progress_sum(), F.count("progress")), F.lit(0.0)).alias("progress"),
     )
 
 
@@ -264,7 +266,7 @@ def _rank_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         F.col("n").cast("bigint").alias("n"),
         F.coalesce(F.col("budget_sum").cast("double"), F.lit(0.0)).alias("total_budget"),
-        F.when(is_kpi, F.coalesce(F.try_divide("progress_sum", "n").cast("double"), F.lit(0.0))).alias("avg_progress"),
+        F.when(is_kpi, F.coalesce(mean_from_sum(F.col("progress_sum"), F.col("n")), F.lit(0.0))).alias("avg_progress"),
     )
 
 

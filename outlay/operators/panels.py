@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions import mean_from_sum
 from outlay.operators.drilldown import budget_ceiling, facet_values
 
 
@@ -22,7 +23,7 @@ def global_filter_kpis(df: DataFrame) -> DataFrame:
     return df.cube("region", "category").agg(
         F.count(F.lit(1)).alias("projects"),
         F.sum("budget").cast("double").alias("budget"),
-        F.avg(F.col("progress").cast("decimal(38,6)")).cast("double").alias("progress"),
+        mean_from_sum(F.sum(F.col("progress").cast("decimal(38,6)")), F.count("progress")).alias("progress"),
     )
 
 

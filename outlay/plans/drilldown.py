@@ -137,7 +137,7 @@ FILTER_LOCAL_SQL = f"SELECT * FROM {_CLEAN} WHERE {_LOCAL_WHERE}"
 
 DRILL_KPIS_SQL = f"""
 SELECT count(*) AS projects, coalesce(sum(budget), 0)::DOUBLE AS budget,
-       coalesce(avg(progress), 0)::DOUBLE AS progress
+       coalesce(avg(CAST(progress AS DECIMAL(38,6))), 0)::DOUBLE AS progress
 FROM {_CLEAN} WHERE {_DEFAULT_WHERE}
 """
 
@@ -179,7 +179,7 @@ def panels_sql(source: str, keys: str = "", where: str = "TRUE") -> str:
     return f"""
 WITH m AS (SELECT * FROM {source} WHERE {where})
 SELECT {k}'kpi' AS panel, NULL::VARCHAR AS label, 1 AS position, count(*) AS n,
-       sum(budget)::DOUBLE AS total_budget, avg(progress)::DOUBLE AS avg_progress FROM m {'GROUP BY ' + keys if keys else ''}
+       sum(budget)::DOUBLE AS total_budget, avg(CAST(progress AS DECIMAL(38,6)))::DOUBLE AS avg_progress FROM m {'GROUP BY ' + keys if keys else ''}
 UNION ALL
 SELECT * FROM (
   SELECT {k}'category', category, row_number() OVER ({part} ORDER BY sum(budget) DESC, category) AS position,
@@ -200,7 +200,7 @@ SELECT * FROM (
 DASHBOARD_DRILLDOWN_SQL = panels_sql(_CLEAN)
 
 GLOBAL_FILTER_KPIS_SQL = f"""
-SELECT region, category, count(*) AS projects, sum(budget)::DOUBLE AS budget, avg(progress)::DOUBLE AS progress
+SELECT region, category, count(*) AS projects, sum(budget)::DOUBLE AS budget, avg(CAST(progress AS DECIMAL(38,6)))::DOUBLE AS progress
 FROM {_CLEAN} GROUP BY CUBE (region, category)
 """
 

@@ -137,7 +137,7 @@ def write_summary_job(spark: SparkSession, folder: str, out: str | None = None)
 
 _LIGHT = f"({q.LIGHT})"
 
-SUMMARY_TOTALS_SQL = f"SELECT count(*) AS total, sum(budget) AS budget FROM {_LIGHT}"
+SUMMARY_TOTALS_SQL = f"SELECT count(*) AS total, sum(CAST(budget AS DECIMAL(38,6)))::DOUBLE AS budget FROM {_LIGHT}"
 
 SUMMARY_BY_CATEGORY_SQL = f"""
 SELECT coalesce(category, 'Unknown') AS category, count(*) AS project_count,
