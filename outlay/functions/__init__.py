@@ -1,6 +1,7 @@
 """Column expressions shared by every operator."""
 
 from outlay.functions.numeric import (
+    exact_mean,
     exact_sum,
     mean_from_sum,
     parse_year,
@@ -24,6 +25,7 @@ __all__ = [
     "SPACE_CHARS",
     "blank_to_null",
     "canonical_label",
+    "exact_mean",
     "exact_sum",
     "is_blank",
     "label_or_default",

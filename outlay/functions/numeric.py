@@ -63,6 +63,11 @@ def round_half_up(c: Column, places: int) -> Column:
     return F.round(c, places).cast("double")
 
 
+def exact_mean(total: Column, count: Column) -> Column:
+    """Decimal mean with 20 fractional digits from an exact sum and a count; null when the count is 0."""
+    return F.when(count > 0, total.cast("decimal(24,6)") / count.cast("decimal(20,0)"))
+
+
 def mean_from_sum(total: Column, count: Column) -> Column:
     """Mean as double from an exact decimal sum and a count; null when the count is 0.
 
@@ -71,5 +76,4 @@ def mean_from_sum(total: Column, count: Column) -> Column:
     average of doubles, or a decimal average cut to fewer digits, can be off
     in the last places).  Sums up to 10**18 are supported.
     """
-    quotient = total.cast("decimal(24,6)") / count.cast("decimal(20,0)")
-    return F.when(count > 0, quotient.cast("double"))
+    return exact_mean(total, count).cast("double")

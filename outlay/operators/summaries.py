@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.functions import exact_sum
+from outlay.functions import exact_mean, exact_sum
 from outlay.schema import UNKNOWN
 
 
@@ -21,7 +21,8 @@ def _total_budget() -> Column:
 
 def _avg_progress() -> Column:
     """Mean of non-null progress, rounded half up to 1 place; null when none."""
-    return F.round(F.avg(F.col("progress").cast("decimal(38,6)")), 1).cast("double").alias("avg_progress")
+    mean = exact_mean(exact_sum("progress"), F.count("progress"))
+    return F.round(mean, 1).cast("double").alias("avg_progress")
 
 
 def summary_totals(light: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def summary_groups(light: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("project_count"),
         exact_sum("budget").alias("budget_sum"),
-        F.avg(F.col("progress").cast("decimal(38,6)")).alias("progress_avg"),
+        exact_mean(exact_sum("progress"), F.count("progress")).alias("progress_avg"),
     )
     # grouping_id sets one bit per grouping column left out, first column highest.
     gid = {name: 31 ^ (1 << (4 - i)) for i, name in enumerate(SUMMARY_NAMES)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions import exact_mean
 from outlay.operators.cleaning import normalize_projects
 from outlay.schema import RAW_SCHEMA, UNKNOWN
 from outlay.sources import publish
@@ -26,7 +27,7 @@ def finish_category_totals(totals: DataFrame) -> DataFrame:
         "category",
         "project_count",
         F.round("budget_sum", 2).cast("double").alias("total_budget"),
-        F.round(F.try_divide("progress_sum", "progress_n"), 1).cast("double").alias("avg_progress"),
+        F.round(exact_mean(F.col("progress_sum"), F.col("progress_n")), 1).cast("double").alias("avg_progress"),
     )
 
 
