@@ -375,7 +375,12 @@ def answer_global_requests(reqs: DataFrame, df: DataFrame) -> DataFrame:
     )
 
 
-def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
+# Largest exploded local-request side that is broadcast to the table's tasks.
+MAX_BROADCAST_REQUEST_ROWS = 2_000_000
+
+
+def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4,
+                        max_broadcast_rows: int = MAX_BROADCAST_REQUEST_ROWS) -> DataFrame:
     """(request, row) pairs of local requests: a band join on log budget buckets.
 
     Each request is expanded to the budget buckets its range covers.  Each
@@ -384,6 +389,11 @@ def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) ->
     label equality meets every request with exactly the rows of its labels;
     exact range checks then drop the boundary candidates.
 
+    The exploded requests are counted first: up to ``max_broadcast_rows``
+    they are broadcast, and the table streams through the hash join without
+    being shuffled.  Beyond that both sides shuffle, and rows first drop the
+    label patterns and buckets no request asks for.
+
     Columns: request_id, category, infra_year, status, contractor, budget, progress.
     """
     lo_floor = F.lit(_bucket_of(1e-2, per_octave))
@@ -416,6 +426,21 @@ def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4) ->
     in_range = range_condition(
         F.col("budget_min_m"), F.col("budget_max_m"), F.col("progress_min"), F.col("progress_max"), F.col("date_from")
     )
+    if local.count() <= max_broadcast_rows:
+        local = F.broadcast(local)
+    else:
+        asked = local.select(
+            F.col("bucket").alias("row_bucket"), F.col("q_region").alias("p_region"),
+            F.col("q_category").alias("p_category"),
+        ).distinct()
+        keys = (
+            (F.col("row_bucket") == F.col("a_bucket"))
+            & F.col("p_region").eqNullSafe(F.col("a_region"))
+            & F.col("p_category").eqNullSafe(F.col("a_category"))
+        )
+        asked = asked.select(F.col("row_bucket").alias("a_bucket"), F.col("p_region").alias("a_region"),
+                             F.col("p_category").alias("a_category"))
+        rows = rows.join(asked, keys, "left_semi")
     return local.join(rows, on, "inner").where(in_range).select(
         "request_id", "category", "infra_year", "status", "contractor", "budget", "progress"
     )
