@@ -179,3 +179,15 @@ def test_quarantine_keeps_one_of_identical_copies_without_file_metadata(spark):
     raw = raw_frame(spark, [raw_row("A"), raw_row("A"), raw_row(None), raw_row("B", budget=0.0)])
     tagged = sorted([(r["contractId"], r["reason"]) for r in rejections.tag_rejections(raw).collect()], key=str)
     assert tagged == [("A", "superseded"), ("B", "bad_budget"), (None, "no_key")]
+
+
+def test_local_request_join_gives_the_same_pairs_with_or_without_broadcast(spark, sf):
+    from outlay.sources import read_table
+
+    clean = cleaning.clean_projects(spark.read.parquet(f"{sf}/raw_projects.parquet")).cache()
+    reqs = drilldown._request_frame(drilldown.distinct_requests(read_table(spark, sf, "filter_requests")))
+    local = reqs.where("is_local")
+    broadcast = sorted(drilldown.local_request_pairs(local, clean).collect())
+    shuffled = sorted(drilldown.local_request_pairs(local, clean, max_broadcast_rows=0).collect())
+    assert broadcast == shuffled and len(broadcast) > 0
+    clean.unpersist()
