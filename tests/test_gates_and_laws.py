@@ -187,7 +187,7 @@ def test_local_request_join_gives_the_same_pairs_with_or_without_broadcast(spark
     clean = cleaning.clean_projects(spark.read.parquet(f"{sf}/raw_projects.parquet")).cache()
     reqs = drilldown._request_frame(drilldown.distinct_requests(read_table(spark, sf, "filter_requests")))
     local = reqs.where("is_local")
-    broadcast = sorted(drilldown.local_request_pairs(local, clean).collect())
-    shuffled = sorted(drilldown.local_request_pairs(local, clean, max_broadcast_rows=0).collect())
+    broadcast = sorted(drilldown.local_request_pairs(local, clean).collect(), key=str)
+    shuffled = sorted(drilldown.local_request_pairs(local, clean, max_broadcast_rows=0).collect(), key=str)
     assert broadcast == shuffled and len(broadcast) > 0
     clean.unpersist()
