@@ -7,6 +7,13 @@ stops half-way leaves an uncommitted version nobody reads, so a rerun always
 yields one complete table, never a partial or mixed one, and nothing is
 renamed (renames are not atomic on object stores).
 
+A table kept in key buckets (see ``outlay.operators.upsert``) commits a list
+of parts instead: the current folder and row count of every bucket, so a
+batch that rewrites a few buckets commits without copying the others.
+
+Append-only tables (answers of a stream) commit one part per tag and are
+read as the union of their parts.
+
 Old versions are left in place; they are not removed by the library, since
 they were made by earlier runs.
 """
