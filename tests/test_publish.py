@@ -61,3 +61,14 @@ def test_append_only_parts_are_kept_per_tag(spark, scratch_dir):
     append(frame(spark, [2, 3]), target, "batch-1")
     assert committed_tags(spark, target) == {"batch-0", "batch-1"}
     assert sorted(r.v for r in read_appended(spark, target, "v int").collect()) == [1, 2, 3]
+
+
+def test_register_view_names_the_plan_for_sql(spark, sf):
+    from outlay.plans.summaries import _light
+    from outlay.sources import register_view
+
+    light = _light(spark, sf)
+    view = register_view(light, "light_projects")
+    by_sql = spark.sql("SELECT count(*) AS n FROM light_projects WHERE category IS NULL").first()["n"]
+    assert by_sql == light.where("category IS NULL").count()
+    assert view.columns == light.columns
