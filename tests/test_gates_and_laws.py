@@ -191,3 +191,14 @@ def test_local_request_join_gives_the_same_pairs_with_or_without_broadcast(spark
     shuffled = sorted(drilldown.local_request_pairs(local, clean, max_broadcast_rows=0).collect(), key=str)
     assert broadcast == shuffled and len(broadcast) > 0
     clean.unpersist()
+
+
+def test_top_ten_category_ties_keep_first_labels(spark):
+    labels = [f"CAT {chr(65 + i)}" for i in range(11)]
+    rows = [raw_row(f"K{i}", category=label) for i, label in enumerate(reversed(labels))]
+    clean = cleaning.clean_projects(raw_frame(spark, rows))
+    top = [r["category"] for r in drilldown.drill_top_categories(clean, DrillFilter()).collect()]
+    assert top == labels[:10]
+    panel = sorted((r["position"], r["label"]) for r in drilldown.drill_panels(clean, DrillFilter()).collect()
+                   if r["panel"] == "category")
+    assert [label for _, label in panel] == labels[:10]
