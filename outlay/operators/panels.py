@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions import mean_from_sum
-from outlay.operators.drilldown import budget_ceiling, facet_values
+from outlay.operators.drilldown import MILLION
 
 
 def global_filter_kpis(df: DataFrame) -> DataFrame:
@@ -78,20 +78,33 @@ def dashboard_options(df: DataFrame) -> DataFrame:
 
     Kinds: ``column`` (name, Spark type, order), ``region`` and ``category``
     (distinct labels ranked in code-point order) and ``budget_ceiling`` (the
-    largest budget in millions rounded up; 1000 on an empty table).
+    largest budget in millions rounded up; 1000 on an empty table).  The two
+    label lists and the ceiling come from one grouping-set aggregation, so
+    the table is scanned once.
     """
     spark = df.sparkSession
     columns = spark.createDataFrame(
         [("column", f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(df.schema.fields)],
         "kind string, value string, detail string, position int",
     )
-    facets = facet_values(df, ["region", "category"]).select(
-        F.col("facet").alias("kind"), "value", F.lit(None).cast("string").alias("detail"), "position"
+    grouped = df.groupingSets([["region"], ["category"], []], "region", "category").agg(
+        F.grouping_id().alias("gid"), F.max("budget").alias("top")
     )
-    ceiling = budget_ceiling(df).select(
-        F.lit("budget_ceiling").alias("kind"),
-        F.col("m").cast("string").alias("value"),
-        F.lit(None).cast("string").alias("detail"),
+    labels = grouped.where(F.col("gid") != 3).select(
+        F.when(F.col("gid") == 1, F.lit("region")).otherwise(F.lit("category")).alias("kind"),
+        F.coalesce("region", "category").alias("value"),
+    )
+    ranked = labels.select(
+        "kind", "value", F.lit(None).cast("string").alias("detail"),
+        F.row_number().over(Window.partitionBy("kind").orderBy("value")).cast("int").alias("position"),
+    )
+    # The grand-total set is missing on an empty table; the default applies then.
+    ceiling = grouped.where(F.col("gid") == 3).select(F.col("top")).unionByName(
+        spark.range(1).select(F.lit(None).cast(df.schema["budget"].dataType).alias("top"))
+    ).agg(
+        F.coalesce(F.ceil(F.max("top") / F.lit(MILLION)).cast("int"), F.lit(1000)).cast("string").alias("value")
+    ).select(
+        F.lit("budget_ceiling").alias("kind"), "value", F.lit(None).cast("string").alias("detail"),
         F.lit(1).alias("position"),
     )
-    return columns.unionByName(facets).unionByName(ceiling)
+    return columns.unionByName(ranked).unionByName(ceiling)

@@ -202,3 +202,12 @@ def test_top_ten_category_ties_keep_first_labels(spark):
     panel = sorted((r["position"], r["label"]) for r in drilldown.drill_panels(clean, DrillFilter()).collect()
                    if r["panel"] == "category")
     assert [label for _, label in panel] == labels[:10]
+
+
+def test_dashboard_options_on_an_empty_table(spark):
+    from outlay.operators import panels
+
+    empty = cleaning.clean_projects(raw_frame(spark, [raw_row("A", budget=0.0)]))
+    rows = panels.dashboard_options(empty).collect()
+    assert [(r["kind"], r["value"]) for r in rows if r["kind"] != "column"] == [("budget_ceiling", "1000")]
+    assert len([r for r in rows if r["kind"] == "column"]) == 17
