@@ -178,12 +178,21 @@ def budget_ceiling(df: DataFrame, unit: int = MILLION, default: int = 1000) -> D
 def facet_values(df: DataFrame, cols: list[str] = ("region", "category")) -> DataFrame:
     """Sorted distinct values of each filter column over the unfiltered table.
 
-    ``position`` ranks a value within its facet in code-point order.
+    One grouping-set aggregation finds the distinct values of every column in
+    a single scan; ``position`` ranks a value within its facet in code-point
+    order.
     """
-    facets = None
-    for c in cols:
-        part = df.select(F.lit(c).alias("facet"), F.col(c).cast("string").alias("value")).distinct()
-        facets = part if facets is None else facets.unionByName(part)
+    cols = list(cols)
+    grouped = df.groupingSets([[c] for c in cols], *cols).agg(F.grouping_id().alias("gid"))
+    # In the set that keeps column i, every other column's grouping bit is set.
+    full = (1 << len(cols)) - 1
+    facet = F.lit(None).cast("string")
+    value = F.lit(None).cast("string")
+    for i, c in enumerate(cols):
+        keeps = F.col("gid") == (full ^ (1 << (len(cols) - 1 - i)))
+        facet = F.when(keeps, F.lit(c)).otherwise(facet)
+        value = F.when(keeps, F.col(c).cast("string")).otherwise(value)
+    facets = grouped.select(facet.alias("facet"), value.alias("value"))
     w = Window.partitionBy("facet").orderBy(F.col("value").asc_nulls_last())
     return facets.withColumn("position", F.row_number().over(w).cast("int"))
 
