@@ -2,12 +2,7 @@
 
 A joint-venture label such as ``A / B (JV)`` names several firms.  Firms named
 in the same label are linked, and a group is a connected component of those
-links.  Components are found by label propagation with pointer jumping: each
-firm repeatedly takes the smallest group name among itself and its partners,
-then the group name of that name, until nothing changes.  Every round is a
-pair of joins and aggregations, and the labels are checkpointed to the shared
-checkpoint folder each round, so lineage stays short and a lost executor only
-costs the current round.
+links (see ``components``).
 """
 
 from __future__ import annotations
@@ -16,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions import trim_spaces
-from outlay.sources.workspace import shared_dir
+from outlay.operators.components import connected_components
+from outlay.sources.workspace import written
 
 JV_SUFFIX = " (JV)"
 JV_SEPARATOR = " / "
@@ -34,65 +30,35 @@ def firm_names(label: Column) -> Column:
     return F.when(label.endswith(JV_SUFFIX), F.array_distinct(trimmed)).otherwise(F.array(label))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest member name of each node's component.
-
-    ``edges`` has columns src, dst (undirected); ``nodes`` has column name.
-    Returns name, group_name.  Labels are checkpointed every round.
-    """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("name", F.col("name").alias("group_name")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # Propagate: take the smallest label among the node and its partners.
-        offered = both.join(labels.withColumnRenamed("name", "src"), "src").select(
-            F.col("dst").alias("name"), "group_name"
-        )
-        spread = offered.unionByName(labels).groupBy("name").agg(F.min("group_name").alias("group_name"))
-        # Jump: replace a label by the label of the node it names.
-        parent = spread.select(F.col("name").alias("group_name"), F.col("group_name").alias("parent"))
-        jumped = spread.join(parent, "group_name", "left").select(
-            "name", F.least(F.col("group_name"), F.coalesce("parent", "group_name")).alias("group_name")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("group_name", "old"), "name").where(
-            F.col("group_name") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def contractor_groups(df: DataFrame, col: str = "contractor") -> DataFrame:
     """One row per firm: its group name, group size and the projects naming it.
 
     The table is first reduced to its distinct contractor labels with their
     row counts (partial aggregation, so a label on a large share of the rows
-    costs nothing extra) and that small table is checkpointed; firms, links
+    costs nothing extra) and that small table is written once; firms, links
     and project counts all come from it.  A joint project counts once for
     each partner.
 
     Columns: firm, group_name, group_size, projects.
     """
-    shared_dir(df.sparkSession)
-    labels = (
+    labels = written(
         df.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-        .select(firm_names(F.col("label")).alias("names"), "rows")
-        .checkpoint()
+        .select(firm_names(F.col("label")).alias("names"), "rows"),
+        "contractor-labels",
     )
     projects = labels.select(F.explode("names").alias("name"), "rows").groupBy("name").agg(
         F.sum("rows").alias("projects")
     )
     joint = labels.where(F.size("names") > 1).select("names").distinct()
     edges = joint.select(F.col("names")[0].alias("src"), F.explode("names").alias("dst"))
-    groups = connected_components(edges, projects.select("name"))
+    linked = connected_components(edges).withColumnsRenamed({"node": "name", "component": "group_name"})
+    groups = written(
+        projects.join(linked, "name", "left").withColumn("group_name", F.coalesce("group_name", "name")),
+        "contractor-groups",
+    )
     sizes = groups.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         groups.join(sizes, "group_name")
-        .join(projects, "name")
         .select(F.col("name").alias("firm"), "group_name", F.col("group_size").cast("bigint"),
                 F.col("projects").cast("bigint"))
     )

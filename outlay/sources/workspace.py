@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name under the shared folder that no earlier run has used."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Cuts the lineage at a copy that outlives any executor.  The copy carries no
+    partitioning, so a later join shuffles both of its sides and adaptive
+    execution can split a hot key.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
