@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.operators import cleaning, drilldown, panels
 from outlay.operators.drilldown import DrillFilter
 from outlay.plans import sqlparts as q
-from outlay.sources import read_table, shared_dir
+from outlay.sources import read_table
+from outlay.sources.workspace import written
 
 # Region the single-filter panels open on.
 DEFAULT_REGION = "Metro Capital Region"
@@ -109,12 +110,14 @@ def drill_filter_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged filter request; redelivered copies are one request.
 
     The strict table feeds five branches of the answer, so it is cleaned once
-    and checkpointed to the shared folder, the way a dashboard reads the
-    published table, instead of being cleaned again in every branch.
+    and the columns that answers need are written to the shared folder, instead
+    of being cleaned again in every branch.
     """
-    shared_dir(spark)
     requests = drilldown.distinct_requests(read_table(spark, folder, "filter_requests"))
-    return drilldown.answer_requests(requests, published_rows(spark, folder).checkpoint())
+    table = published_rows(spark, folder).select(
+        "region", "category", "infra_year", "status", "contractor", "budget", "progress", "start_date"
+    )
+    return drilldown.answer_requests(requests, written(table, "strict-table"))
 
 
 _CLEAN = f"({q.CLEAN})"

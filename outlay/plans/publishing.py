@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from outlay.operators import cleaning, quality, rejections
 from outlay.plans import sqlparts as q
@@ -56,11 +57,10 @@ def check_row_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the strict table, then run the post-write checks on the written copy."""
-    clean = published_rows(spark, folder)
-    expected = clean.count()
+    sent = Observation("sent")
     target = out or new_run_dir(spark, "export")
-    write_rows(clean, target)
-    return quality.check_export(spark, current_version(spark, target), expected)
+    write_rows(published_rows(spark, folder).observe(sent, F.count(F.lit(1)).alias("rows")), target)
+    return quality.check_export(spark, current_version(spark, target), sent.get["rows"])
 
 
 def publish_clean(spark: SparkSession, raw: DataFrame, target: str) -> quality.PublishResult:

@@ -123,7 +123,9 @@ def _long_form(table: DataFrame, name: str) -> DataFrame:
 def build_spending_summaries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Light-clean the raw table, publish five ZSTD summaries and return them with totals."""
     target = out or new_run_dir(spark, "summaries")
-    result, _ = publish_summaries(_light(spark, folder), target)
+    result, counts = publish_summaries(_light(spark, folder), target)
+    for name, rows in counts.items():
+        log.info("summary %s: %d rows", name, rows)
     return result
 
 
@@ -131,7 +133,7 @@ def write_summary_job(spark: SparkSession, folder: str, out: str | None = None)
     """Publish the category summary and report the row count of the reopened copy."""
     target = out or new_run_dir(spark, "summary")
     table = summaries.summary_by_category(_light(spark, folder))
-    n = write_summary(table, target, "by_category")
+    n = write_summary(table, target, "by_category", [F.desc("total_budget"), F.asc("category")])
     return spark.createDataFrame([("by_category", n)], "name string, row_count bigint")
 
 

@@ -121,11 +121,16 @@ def committed_tags(spark: SparkSession, target: str) -> set[str]:
     return {r["tag"] for r in records.select("tag").distinct().collect() if r["tag"] is not None}
 
 
-def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """Every committed part of an append-only table (one part per tag)."""
+def read_appended(spark: SparkSession, target: str, schema: str, not_from: str | None = None) -> DataFrame:
+    """Every committed part of an append-only table (the newest part per tag).
+
+    ``not_from`` leaves out the parts whose tag starts with it.
+    """
     records = commits(spark, target)
     paths = []
     if records is not None:
+        if not_from is not None:
+            records = records.where(~F.coalesce(F.col("tag"), F.lit("")).startswith(not_from))
         latest = records.groupBy("tag").agg(F.max_by("version", "committed_ns").alias("version"))
         paths = [r["version"] for r in latest.collect()]
     if not paths:

@@ -62,6 +62,20 @@ def test_request_stream_answers_each_id_once(spark, scratch_dir):
     assert kpis == {1: 2, 2: 1}
     batch = drilldown.answer_requests(frame, clean)
     assert sorted(answers.collect()) == sorted(batch.collect())
+    # A stop after the answers were committed, but before the stream noted it.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    for name in ("1", ".1.crc"):
+        for log in ("commits", "offsets"):
+            os.remove(os.path.join(ckpt, log, name))
+    stream_drill_filter_requests(spark, source, frame.schema, clean, target, ckpt).awaitTermination()
+    assert sorted(read_answers(spark, target).collect()) == sorted(batch.collect())
+    # Another stream into the same target answers only what is new.
+    more = spark.createDataFrame([(3, *req[0][1:])], schema)
+    more.write.mode("append").parquet(source)
+    stream_drill_filter_requests(spark, source, frame.schema, clean, target, ckpt + "-2").awaitTermination()
+    batch = drilldown.answer_requests(frame.unionByName(more), clean)
+    assert sorted(read_answers(spark, target).collect()) == sorted(batch.collect())
 
 
 def test_csv_reader_keeps_odd_text(spark, scratch_dir):
