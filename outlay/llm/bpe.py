@@ -172,9 +172,10 @@ class WordEncoder:
             # str.split also cuts at the separators U+001C to U+001F, which are no white space here.
             plain = not any(c in text for c in "\x1c\x1d\x1e\x1f")
             chunks = text.split() if plain else regex.findall(r"\S+", text)
-            for chunk in set(chunks) - rows.keys():
-                rows[chunk] = len(rows)
-                new.append(chunk)
+            for chunk in chunks:
+                if chunk not in rows:
+                    rows[chunk] = len(rows)
+                    new.append(chunk)
             found.append(np.fromiter(map(rows.__getitem__, chunks), np.int64, len(chunks)))
         if new:
             self.learn(new)
