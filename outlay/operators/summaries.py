@@ -85,6 +85,19 @@ def summary_top_contractors(light: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
+def program_order() -> list[Column]:
+    return [F.desc("total_budget"), F.asc("program_name"), F.asc("source_of_funds")]
+
+
+def summary_by_program(strict: DataFrame) -> DataFrame:
+    """Count and budget of the strict table per funding program and source of funds, largest first."""
+    return (
+        strict.groupBy("program_name", "source_of_funds")
+        .agg(F.count(F.lit(1)).alias("project_count"), F.sum("budget").cast("double").alias("total_budget"))
+        .orderBy(*program_order())
+    )
+
+
 # Summary names, in the order they are published.
 SUMMARY_NAMES = ["by_category", "by_region", "by_year", "by_status", "top_contractors"]
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.operators import cleaning, quality, rejections
+from outlay.operators.drilldown import DrillFilter, drill_panels
 from outlay.plans import sqlparts as q
-from outlay.plans.drilldown import published_rows
+from outlay.plans.drilldown import SAMPLE_LOCAL, published_rows
 from outlay.plans.summaries import (
     SUMMARY_BY_CATEGORY_SQL,
     SUMMARY_BY_REGION_SQL,
@@ -84,6 +85,18 @@ def clean_validate_publish(spark: SparkSession, folder: str, out: str | None = N
     return read_published(spark, target)
 
 
+def drill_panels_published(spark: SparkSession, folder: str, published: str | None = None,
+                           f: DrillFilter = SAMPLE_LOCAL) -> DataFrame:
+    """KPI row and the four breakdowns for one filter state, from the ``published`` strict table.
+
+    The raw table is read only if nothing has been published there yet.
+    """
+    target = published or f"{new_run_dir(spark, 'publish')}/{CLEANED_TABLE}"
+    if current_version(spark, target) is None:
+        publish_clean(spark, scan_source(spark, folder), target)
+    return drill_panels(read_published(spark, target), f)
+
+
 def refresh_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the strict table, then the five summaries; report each table's rows.
 

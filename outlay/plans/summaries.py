@@ -137,6 +137,17 @@ def write_summary_job(spark: SparkSession, folder: str, out: str | None = None)
     return spark.createDataFrame([("by_category", n)], "name string, row_count bigint")
 
 
+def summary_by_program(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish spending per funding program and source of funds; return the written copy."""
+    strict = cleaning.clean_projects(read_table(spark, folder, "raw_projects"))
+    target = out or new_run_dir(spark, "summary")
+    version, rows = write_summary_version(
+        summaries.summary_by_program(strict), target, "by_program", summaries.program_order()
+    )
+    log.info("summary by_program: %d rows", rows)
+    return spark.read.parquet(version).orderBy(*summaries.program_order())
+
+
 _LIGHT = f"({q.LIGHT})"
 
 SUMMARY_TOTALS_SQL = f"SELECT count(*) AS total, sum(CAST(budget AS DECIMAL(38,6)))::DOUBLE AS budget FROM {_LIGHT}"
