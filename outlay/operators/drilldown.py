@@ -9,8 +9,8 @@ by budget.  Money is summed exactly as decimal and returned as double.
 
 ``drill_panels`` answers one filter state with one aggregation;
 ``answer_requests`` answers a whole log of filter states at once: global
-requests from a rolled-up cube of the table, local ones through a join
-bucketed on budget, so no request rescans the table.
+requests from a rolled-up cube of the table, local ones from cells cut at the
+requested bounds, so no request rescans the table.
 """
 
 from __future__ import annotations
@@ -312,6 +312,15 @@ def drill_panels(df: DataFrame, f: DrillFilter) -> DataFrame:
 ALL_KEYS = ["f_region", "f_category"]
 
 
+def _open_labels(fine: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Cells of every region and category, plus their sums with either or both left open (null)."""
+    kept = [*keys, "panel", "label"]
+    sets = [[*labels, *kept] for labels in (ALL_KEYS, ALL_KEYS[:1], ALL_KEYS[1:], [])]
+    return fine.groupingSets(sets, *ALL_KEYS, *kept).agg(
+        F.sum("n").alias("n"), F.sum("budget_sum").alias("budget_sum"), F.sum("progress_sum").alias("progress_sum")
+    )
+
+
 def drill_cube(df: DataFrame) -> DataFrame:
     """Panels for every global filter: each region, category, pair, and all.
 
@@ -325,16 +334,7 @@ def drill_cube(df: DataFrame) -> DataFrame:
     fine = _panel_cells(
         df.withColumn("f_region", F.col("region")).withColumn("f_category", F.col("category")), ALL_KEYS
     )
-    sets = [
-        [F.col("f_region"), F.col("f_category"), F.col("panel"), F.col("label")],
-        [F.col("f_region"), F.col("panel"), F.col("label")],
-        [F.col("f_category"), F.col("panel"), F.col("label")],
-        [F.col("panel"), F.col("label")],
-    ]
-    rolled = fine.groupingSets(sets, "f_region", "f_category", "panel", "label").agg(
-        F.sum("n").alias("n"), F.sum("budget_sum").alias("budget_sum"), F.sum("progress_sum").alias("progress_sum")
-    )
-    return _rank_cells(rolled, ALL_KEYS)
+    return _rank_cells(_open_labels(fine), ALL_KEYS)
 
 
 def budget_bucket(c: Column, per_octave: int = 4) -> Column:
@@ -384,82 +384,88 @@ def answer_global_requests(reqs: DataFrame, df: DataFrame) -> DataFrame:
     )
 
 
-# Largest exploded local-request side that is broadcast to the table's tasks.
-MAX_BROADCAST_REQUEST_ROWS = 2_000_000
+# How a local request's bounds compare with a contract: (request column, contract column).
+LOWER_BOUNDS = {"from_budget": ("budget_min", "budget"), "from_progress": ("progress_min", "progress"),
+                "from_date": ("date_from", "start_date")}
+UPPER_BOUNDS = {"to_budget": ("budget_max", "budget"), "to_progress": ("progress_max", "progress")}
+CELL_KEYS = ["bucket", *LOWER_BOUNDS, *UPPER_BOUNDS]
+
+
+def bounds_passed(bounds: Column, steps: Column, value: Column, inclusive: bool) -> Column:
+    """How many of the sorted ``bounds`` lie below ``value`` (or equal it), by binary search.
 
+    ``steps`` are the powers of two up to the number of bounds, largest first.
+    """
+    def further(at: Column, step: Column) -> Column:
+        bound = F.get(bounds, at + step - 1)
+        return F.when(bound <= value if inclusive else bound < value, at + step).otherwise(at)
 
-def local_request_pairs(reqs: DataFrame, df: DataFrame, per_octave: int = 4,
-                        max_broadcast_rows: int = MAX_BROADCAST_REQUEST_ROWS) -> DataFrame:
-    """(request, row) pairs of local requests: a band join on log budget buckets.
+    return F.aggregate(steps, F.lit(0), further)
 
-    Each request is expanded to the budget buckets its range covers.  Each
-    row offers its four label patterns (its region or any region, its
-    category or any category), so one equi-join on the bucket and null-safe
-    label equality meets every request with exactly the rows of its labels;
-    exact range checks then drop the boundary candidates.
 
-    The exploded requests are counted first: up to ``max_broadcast_rows``
-    they are broadcast, and the table streams through the hash join without
-    being shuffled.  Beyond that both sides shuffle, and rows first drop the
-    label patterns and buckets no request asks for.
+def local_cells(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Requests and panel sums placed in the cells that the requests' own bounds cut.
 
-    Columns: request_id, category, infra_year, status, contractor, budget, progress.
+    All contracts of a cell lie on the same side of every bound that any request
+    names, so a request takes or leaves a cell as a whole and its sums stay
+    exact.  The number of cells depends on the distinct bounds (slider steps,
+    percentages, days) and labels, not on the number of contracts.
     """
-    lo_floor = F.lit(_bucket_of(1e-2, per_octave))
-    lo_bucket = F.coalesce(
-        F.when(F.col("budget_min_m") > 0, budget_bucket(millions(F.col("budget_min_m")), per_octave)), lo_floor
-    )
-    hi_bucket = F.greatest(budget_bucket(millions(F.col("budget_max_m")), per_octave), lo_bucket)
-    buckets = F.when(F.col("budget_max_m") >= F.col("budget_min_m"), F.sequence(lo_bucket, hi_bucket))
-    local = reqs.withColumn("bucket", F.explode(F.coalesce(buckets, F.array().cast("array<int>")))).select(
-        "request_id", "q_region", "q_category", "budget_min_m", "budget_max_m", "progress_min", "progress_max",
-        "date_from", "bucket",
-    )
-    none = F.lit(None).cast("string")
-    patterns = F.array(
-        F.struct(F.col("region").alias("p_region"), F.col("category").alias("p_category")),
-        F.struct(F.col("region").alias("p_region"), none.alias("p_category")),
-        F.struct(none.alias("p_region"), F.col("category").alias("p_category")),
-        F.struct(none.alias("p_region"), none.alias("p_category")),
-    )
-    rows = df.select(
-        "category", "infra_year", "status", "contractor", "budget", "progress", "start_date",
-        F.greatest(budget_bucket(F.col("budget"), per_octave), lo_floor).alias("row_bucket"),
-        F.inline(patterns),
-    )
-    on = (
-        (F.col("bucket") == F.col("row_bucket"))
-        & F.col("q_region").eqNullSafe(F.col("p_region"))
-        & F.col("q_category").eqNullSafe(F.col("p_category"))
-    )
-    in_range = range_condition(
-        F.col("budget_min_m"), F.col("budget_max_m"), F.col("progress_min"), F.col("progress_max"), F.col("date_from")
-    )
-    if local.count() <= max_broadcast_rows:
-        local = F.broadcast(local)
-    else:
-        asked = local.select(
-            F.col("bucket").alias("row_bucket"), F.col("q_region").alias("p_region"),
-            F.col("q_category").alias("p_category"),
-        ).distinct()
-        keys = (
-            (F.col("row_bucket") == F.col("a_bucket"))
-            & F.col("p_region").eqNullSafe(F.col("a_region"))
-            & F.col("p_category").eqNullSafe(F.col("a_category"))
-        )
-        asked = asked.select(F.col("row_bucket").alias("a_bucket"), F.col("p_region").alias("a_region"),
-                             F.col("p_category").alias("a_category"))
-        rows = rows.join(asked, keys, "left_semi")
-    return local.join(rows, on, "inner").where(in_range).select(
-        "request_id", "category", "infra_year", "status", "contractor", "budget", "progress"
-    )
+    cuts = LOWER_BOUNDS | UPPER_BOUNDS
+    bounds = reqs.agg(*[F.sort_array(F.collect_set(bound)).alias(cell) for cell, (bound, _) in cuts.items()])
+    most = F.greatest(*[F.size(cell) for cell in cuts])
+    powers = F.filter(F.array(*[F.lit(1 << i) for i in reversed(range(31))]), lambda step: step <= most)
+    edges = bounds.select(F.struct(*cuts, powers.alias("steps")).alias("edges"))
+
+    def placed(frame: DataFrame, side: int) -> DataFrame:
+        return frame.withColumn("edges", edges.scalar()).withColumns({
+            cell: bounds_passed(F.col(f"edges.{cell}"), F.col("edges.steps"), F.col(columns[side]), cell in LOWER_BOUNDS)
+            for cell, columns in cuts.items()
+        }).drop("edges")
+
+    lowest = F.lit(_bucket_of(1e-2, per_octave))
+    rows = placed(df, 1).withColumns({
+        "bucket": F.greatest(budget_bucket(F.col("budget"), per_octave), lowest),
+        "f_region": F.col("region"),
+        "f_category": F.col("category"),
+    })
+    return placed(reqs, 0), _open_labels(_panel_cells(rows, ALL_KEYS + CELL_KEYS), CELL_KEYS)
 
 
 def answer_local_requests(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
-    """Local requests: panels over each request's matched rows, in one pass."""
-    pairs = local_request_pairs(reqs, df, per_octave).withColumn("w", F.lit(1))
-    rows = pairs.unionByName(_placeholders(reqs.select("request_id")))
-    return _rank_cells(_panel_cells(rows, ["request_id"]), ["request_id"]).select(*REQUEST_COLUMNS)
+    """Local requests: panels summed from the cells inside each request's bounds.
+
+    Requests meet cells on their labels and on the log-scale budget buckets their
+    range covers, which spreads requests that leave both labels open.  Spark
+    broadcasts the requests if they turn out small.
+    """
+    reqs = reqs.withColumns({"budget_min": millions(F.col("budget_min_m")), "budget_max": millions(F.col("budget_max_m"))})
+    asked, cells = local_cells(reqs, df, per_octave)
+    lowest = F.lit(_bucket_of(1e-2, per_octave))
+    first = F.coalesce(F.when(F.col("budget_min") > 0, budget_bucket(F.col("budget_min"), per_octave)), lowest)
+    last = F.greatest(budget_bucket(F.col("budget_max"), per_octave), first)
+    asked = asked.where(F.col("budget_max") >= F.col("budget_min")).withColumn("bucket", F.explode(F.sequence(first, last)))
+    r, c = asked.alias("r"), cells.alias("c")
+    on = (
+        (F.col("r.bucket") == F.col("c.bucket"))
+        & F.col("r.q_region").eqNullSafe(F.col("c.f_region"))
+        & F.col("r.q_category").eqNullSafe(F.col("c.f_category"))
+        & (F.col("r.date_from").isNull() | (F.col("c.from_date") >= F.col("r.from_date")))
+    )
+    for cell in ("from_budget", "from_progress"):
+        on = on & (F.col(f"c.{cell}") >= F.col(f"r.{cell}"))
+    for cell in UPPER_BOUNDS:
+        on = on & (F.col(f"c.{cell}") <= F.col(f"r.{cell}"))
+    sums = ["n", "budget_sum", "progress_sum"]
+    found = r.join(c, on).select("r.request_id", "c.panel", "c.label", *[f"c.{s}" for s in sums])
+    # Every request has a KPI cell, also when nothing matches.
+    types = dict(found.dtypes)
+    nothing = reqs.select(
+        "request_id", F.lit("kpi").alias("panel"), F.lit(None).cast("string").alias("label"),
+        F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast(types[s]).alias(s) for s in sums[1:]],
+    )
+    summed = found.unionByName(nothing).groupBy("request_id", "panel", "label").agg(*[F.sum(s).alias(s) for s in sums])
+    return _rank_cells(summed, ["request_id"]).select(*REQUEST_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
@@ -471,11 +477,8 @@ def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) ->
 
     * Global requests depend on their labels alone; they join the cube of all
       global filters on null-safe label equality.
-    * Local requests join the table on the labels they set and on log-scale
-      budget buckets their range covers (a band join); exact range checks
-      then drop the few boundary candidates.  Each of the four label
-      patterns is its own equi-join, so no request meets rows of other
-      regions or categories.
+    * Local requests take whole cells of the table, cut at the bounds that the
+      requests name, so their cost does not follow the number of contracts.
 
     Every request gets its KPI row, with zeros when nothing matches.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outlay.operators import cleaning, drilldown, panels
 from outlay.operators.drilldown import DrillFilter
@@ -106,18 +107,23 @@ def top_contractors_per_region(spark: SparkSession, folder: str) -> DataFrame:
     return panels.top_per_region(published_rows(spark, folder), "contractor")
 
 
-def drill_filter_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every logged filter request; redelivered copies are one request.
+def _request_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that answers need, cleaned once and written to the shared folder."""
+    return written(published_rows(spark, folder).select(
+        "region", "category", "infra_year", "status", "contractor", "budget", "progress", "start_date"
+    ), "strict-table")
+
 
-    The strict table feeds five branches of the answer, so it is cleaned once
-    and the columns that answers need are written to the shared folder, instead
-    of being cleaned again in every branch.
-    """
+def drill_filter_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged filter request; redelivered copies are one request."""
     requests = drilldown.distinct_requests(read_table(spark, folder, "filter_requests"))
-    table = published_rows(spark, folder).select(
-        "region", "category", "infra_year", "status", "contractor", "budget", "progress", "start_date"
-    )
-    return drilldown.answer_requests(requests, written(table, "strict-table"))
+    return drilldown.answer_requests(requests, _request_table(spark, folder))
+
+
+def drill_local_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer only the logged requests of local scope."""
+    requests = read_table(spark, folder, "filter_requests").where(F.col("scope") == "local")
+    return drilldown.answer_requests(drilldown.distinct_requests(requests), _request_table(spark, folder))
 
 
 _CLEAN = f"({q.CLEAN})"
@@ -245,3 +251,8 @@ FROM (SELECT DISTINCT request_id FROM filter_requests) r LEFT JOIN (SELECT * FRO
 UNION ALL
 SELECT * FROM p WHERE panel <> 'kpi'
 """
+
+DRILL_LOCAL_REQUESTS_SQL = f"""
+SELECT * FROM ({DRILL_FILTER_REQUESTS_SQL})
+WHERE request_id IN (SELECT request_id FROM filter_requests WHERE scope = 'local')
+"""

@@ -35,6 +35,7 @@ CASES = [
     (drilldown, "top_categories_per_region"),
     (drilldown, "top_contractors_per_region"),
     (drilldown, "drill_filter_requests"),
+    (drilldown, "drill_local_requests"),
     (profiling, "audit_raw_projects"),
     (profiling, "profile_schema"),
     (profiling, "profile_row_count"),

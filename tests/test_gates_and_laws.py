@@ -181,18 +181,50 @@ def test_quarantine_keeps_one_of_identical_copies_without_file_metadata(spark):
     assert tagged == [("A", "superseded"), ("B", "bad_budget"), (None, "no_key")]
 
 
-def test_local_request_join_gives_the_same_pairs_with_or_without_broadcast(spark, sf):
+def test_local_requests_get_the_same_answers_with_or_without_broadcast(spark, sf):
     from outlay.sources import read_table
 
     clean = cleaning.clean_projects(spark.read.parquet(f"{sf}/raw_projects.parquet")).cache()
     reqs = drilldown._request_frame(drilldown.distinct_requests(read_table(spark, sf, "filter_requests")))
     local = reqs.where("is_local")
-    broadcast = sorted(drilldown.local_request_pairs(local, clean).collect(), key=str)
-    shuffled = sorted(drilldown.local_request_pairs(local, clean, max_broadcast_rows=0).collect(), key=str)
+    broadcast = sorted(drilldown.answer_local_requests(local, clean).collect(), key=str)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        shuffled = sorted(drilldown.answer_local_requests(local, clean).collect(), key=str)
+    finally:
+        spark.conf.set(setting, before)
     assert broadcast == shuffled and len(broadcast) > 0
     clean.unpersist()
 
 
+def test_requests_at_their_bounds_and_odd_ones(spark):
+    clean = cleaning.clean_projects(raw_frame(spark, [
+        raw_row("A", 5e6, progress=25.0, startDate=D(2020, 1, 1)),
+        raw_row("B", 6e6, progress=75.0, startDate=D(2020, 1, 2)),
+        raw_row("C", 6000000.01, progress=50.0, startDate=None),
+        raw_row("D", 1.0, progress=0.0, location={"region": "Region II", "province": None}),
+    ]))
+    region, day = "Region I", D(2020, 1, 1)
+    asked = {
+        1: ("local", region, None, 5.0, 6.0, 25.0, 75.0, None), 2: ("local", region, "ROADS", 5.0, 7.0, 26.0, 75.0, None),
+        3: ("local", None, None, 0.0, 100.0, 0.0, 100.0, day), 4: ("local", None, None, 6.0, 5.0, 0.0, 100.0, None),
+        5: ("local", "region i", None, 0.0, 100.0, 0.0, 100.0, None), 6: ("Local", region, None, 6.0, 5.0, 0.0, 0.0, day),
+        7: ("local", None, None, 0.0, 100.0, 0.0, 100.0, None), 8: (None, None, "ROADS", 0.0, 0.0, 0.0, 0.0, None),
+        9: ("local", None, None, 0.0, 100.0, 75.0, 25.0, None),
+    }
+    requests = spark.createDataFrame(
+        [(k, *v) for k, v in asked.items()],
+        "request_id long, scope string, region string, category string, budget_min_m double, budget_max_m double, "
+        "progress_min double, progress_max double, date_from date",
+    )
+    kpis = {r["request_id"]: (r["n"], r["total_budget"]) for r in drilldown.answer_requests(requests, clean).collect()
+            if r["panel"] == "kpi"}
+    assert kpis == {1: (2, 11e6), 2: (2, 12000000.01), 3: (2, 11e6), 4: (0, 0.0), 5: (0, 0.0), 6: (3, 17000000.01),
+                    7: (4, 17000001.01), 8: (4, 17000001.01), 9: (0, 0.0)}
+
+
 def test_top_ten_category_ties_keep_first_labels(spark):
     labels = [f"CAT {chr(65 + i)}" for i in range(11)]
     rows = [raw_row(f"K{i}", category=label) for i, label in enumerate(reversed(labels))]
