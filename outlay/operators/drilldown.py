@@ -363,15 +363,15 @@ def _request_frame(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_global_requests(reqs: DataFrame, df: DataFrame) -> DataFrame:
-    """Global requests depend on their labels alone: look them up in the cube.
+def answer_global_requests(reqs: DataFrame, cube: DataFrame) -> DataFrame:
+    """Global requests depend on their labels alone: look them up in the ``drill_cube``.
 
     A left join keeps requests whose labels match no cell; they get the zero
     KPI row.
     """
     glob = reqs.select("request_id", "q_region", "q_category")
     on = F.col("q_region").eqNullSafe(F.col("f_region")) & F.col("q_category").eqNullSafe(F.col("f_category"))
-    found = glob.join(drill_cube(df), on, "left")
+    found = glob.join(cube, on, "left")
     missing = F.col("panel").isNull()
     return found.select(
         "request_id",
@@ -468,7 +468,7 @@ def answer_local_requests(reqs: DataFrame, df: DataFrame, per_octave: int = 4) -
     return _rank_cells(summed, ["request_id"]).select(*REQUEST_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) -> DataFrame:
+def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4, cube: DataFrame | None = None) -> DataFrame:
     """Answer every filter request of a log against the strict table.
 
     ``requests`` has one row per request: request_id, scope, region, category,
@@ -476,7 +476,8 @@ def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) ->
     scope exactly ``local`` applies the ranges.
 
     * Global requests depend on their labels alone; they join the cube of all
-      global filters on null-safe label equality.
+      global filters on null-safe label equality.  Pass ``cube`` to answer
+      several logs from one ``drill_cube`` of the table.
     * Local requests take whole cells of the table, cut at the bounds that the
       requests name, so their cost does not follow the number of contracts.
 
@@ -485,7 +486,8 @@ def answer_requests(requests: DataFrame, df: DataFrame, per_octave: int = 4) ->
     Columns: request_id, panel, label, position, n, total_budget, avg_progress.
     """
     reqs = _request_frame(requests)
-    return answer_global_requests(reqs.where(~F.col("is_local")), df).unionByName(
+    cube = drill_cube(df) if cube is None else cube
+    return answer_global_requests(reqs.where(~F.col("is_local")), cube).unionByName(
         answer_local_requests(reqs.where(F.col("is_local")), df, per_octave)
     )
 

@@ -223,6 +223,10 @@ def test_requests_at_their_bounds_and_odd_ones(spark):
             if r["panel"] == "kpi"}
     assert kpis == {1: (2, 11e6), 2: (2, 12000000.01), 3: (2, 11e6), 4: (0, 0.0), 5: (0, 0.0), 6: (3, 17000000.01),
                     7: (4, 17000001.01), 8: (4, 17000001.01), 9: (0, 0.0)}
+    # Global requests need no rows once the cube is there.
+    everywhere = requests.where("coalesce(scope, '') <> 'local'")
+    from_cube = drilldown.answer_requests(everywhere, clean.where("false"), cube=drilldown.drill_cube(clean))
+    assert sorted(from_cube.collect(), key=str) == sorted(drilldown.answer_requests(everywhere, clean).collect(), key=str)
 
 
 def test_top_ten_category_ties_keep_first_labels(spark):
