@@ -12,7 +12,8 @@ rewrites only the buckets its keys fall in: the stored rows of those buckets
 are read with partition pruning, merged with the batch and written as new
 bucket folders, while every other bucket keeps its folder.  The commit record
 lists the current folder and row count of each bucket, so a batch costs in
-proportion to the buckets it touches, not to the whole table.  A key never
+proportion to the buckets it touches, not to the whole table.  When buckets grow
+too large for one writing task, a batch rewrites the table into twice as many.  A key never
 leaves its bucket, so uniqueness and the null checks need only look at the
 rewritten buckets.
 """
@@ -29,10 +30,10 @@ from outlay.operators.quality import GateFailure, pre_write_gates
 from outlay.schema import CLEAN_COLUMNS, CORE_COLUMNS
 from outlay.sources import commit, conform_raw, current_commit, stamp
 
-# Key buckets of a new incrementally maintained table.  A table keeps the
-# count it was created with; size it so a bucket holds roughly a file's worth
-# of rows (about 1 GB) at the expected table size.
+# Key buckets of a new incrementally maintained table, and the average number of
+# rows (roughly 1 GB) beyond which their count doubles.
 DEFAULT_BUCKETS = 32
+BUCKET_ROWS = 5_000_000
 
 
 def key_bucket(key: str | Column, buckets: int) -> Column:
@@ -47,7 +48,8 @@ def merge_clean(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return keep_latest(both, "contract_id", strict_order())
 
 
-def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> dict:
+def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS,
+                 bucket_rows: int = BUCKET_ROWS) -> dict:
     """Clean a raw batch, merge it into the bucketed table at ``target`` and commit.
 
     Unusable rows are dropped by the clean before the merge, so they never
@@ -56,6 +58,9 @@ def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets
     stored rows plus the batch rows) and the written folders are reopened
     and re-checked; otherwise nothing changes for readers.
 
+    ``buckets`` is the bucket count of a new table.  It doubles whenever the
+    buckets would hold more than ``bucket_rows`` rows on average.
+
     Returns the counts: raw_rows (stored plus batch), clean_rows (table
     size after the merge) and rewritten_buckets.
     """
@@ -72,6 +77,11 @@ def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets
     if not touched:
         # Nothing usable arrived: the stored table stays as it is.
         return {"raw_rows": stored_rows + batch_rows, "clean_rows": stored_rows, "rewritten_buckets": 0}
+    enough = buckets
+    while stored_rows + batch_rows > enough * bucket_rows:
+        enough *= 2
+    if enough > buckets:
+        buckets, touched = enough, sorted(stored)
     old_paths = [stored[b][0] for b in touched if b in stored]
     current = spark.read.parquet(*old_paths).select(*CLEAN_COLUMNS) if old_paths else None
     merged = merge_clean(current, clean_projects(batch)).withColumn("bucket", key_bucket("contract_id", buckets))

@@ -56,7 +56,7 @@ def commit(spark: SparkSession, target: str, version: str, tag: str | None = Non
     (bucket, folder, rows) for a table kept in key buckets whose current
     folders may come from different versions; readers then read exactly
     those folders.  ``buckets`` records how many key buckets such a table
-    has, which must never change.
+    has; a commit that changes it must list newly written parts only.
     """
     record = spark.createDataFrame([(version, time.time_ns(), tag, parts, buckets)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/{COMMITS}/c-{stamp()}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay.operators import cleaning, drilldown, graph, profiling, quality, rejections, summaries, upsert
 from outlay.operators.drilldown import DrillFilter
-from outlay.sources import current_version, read_published
+from outlay.sources import current_commit, current_version, read_published
 from rows import D, raw_frame, raw_row
 
 
@@ -157,8 +157,6 @@ def test_jv_groups_match_brute_force(spark):
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
-    from outlay.sources import current_commit
-
     target = os.path.join(scratch_dir, "bucketed")
     first = raw_frame(spark, [raw_row(f"K{i}") for i in range(40)])
     upsert.upsert_batch(spark, first, target, buckets=8)
@@ -175,6 +173,18 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
     assert {p["bucket"]: p["path"] for p in current_commit(spark, target)["parts"]} == after
 
 
+def test_upsert_adds_buckets_as_the_table_grows(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "growing")
+    batches = [[raw_row(f"K{i}", 1.0 + i) for i in range(a, b)] for a, b in [(0, 8), (6, 30), (30, 31)]]
+    counts = []
+    for batch in batches:
+        upsert.upsert_batch(spark, raw_frame(spark, batch), target, buckets=2, bucket_rows=5)
+        counts.append(current_commit(spark, target)["buckets"])
+    assert counts == [2, 8, 8]
+    rebuilt = cleaning.clean_projects(raw_frame(spark, sum(batches, [])))
+    assert sorted(read_published(spark, target).select(*rebuilt.columns).collect()) == sorted(rebuilt.collect())
+
+
 def test_quarantine_keeps_one_of_identical_copies_without_file_metadata(spark):
     raw = raw_frame(spark, [raw_row("A"), raw_row("A"), raw_row(None), raw_row("B", budget=0.0)])
     tagged = sorted([(r["contractId"], r["reason"]) for r in rejections.tag_rejections(raw).collect()], key=str)
