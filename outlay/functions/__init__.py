@@ -5,7 +5,6 @@ from outlay.functions.numeric import (
     exact_sum,
     mean_from_sum,
     parse_year,
-    round_half_up,
     round_scaled,
     to_money,
     to_whole_even,
@@ -31,7 +30,6 @@ __all__ = [
     "label_or_default",
     "mean_from_sum",
     "parse_year",
-    "round_half_up",
     "round_scaled",
     "strip_suffix",
     "to_money",

@@ -58,11 +58,6 @@ def exact_sum(c: str | Column, scale: int = 6) -> Column:
     return F.sum(_col(c).cast(f"decimal(38,{scale})"))
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round a decimal value half up and return it as double."""
-    return F.round(c, places).cast("double")
-
-
 def exact_mean(total: Column, count: Column) -> Column:
     """Decimal mean with 20 fractional digits from an exact sum and a count; null when the count is 0."""
     return F.when(count > 0, total.cast("decimal(24,6)") / count.cast("decimal(20,0)"))
