@@ -28,7 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: A credential word and the value given to it, quoted or up to the next space.
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|login|auth|bearer|(?:api|private|access)[_-]?key)"""
-    r"""["']?\x20?(?:[:=]|\x20is\x20)\x20?(?:"([^"\n]{6,200})"|'([^'\n]{6,200})'|([^\s"']{6,}))""",
+    r"""["']?\x20?(?:[:=]|\x20is\x20)\x20?(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
     re.I | re.A,
 )
 #: One of these is in every text that CONTEXT or ASSIGN matches.
@@ -65,7 +65,10 @@ def word_cost(piece: str) -> float | None:
 
 
 def guess_cost(value: str) -> float:
-    """Power of ten of the guesses needed for ``value``, over its cheapest segmentation."""
+    """Power of ten of the guesses needed for ``value``, over its cheapest segmentation.
+
+    Long values are read only until no segmentation can stay below ``HARD``.
+    """
     best = [0.0]
     repeat = walk = 0
     for end, char in enumerate(value, 1):
@@ -87,6 +90,9 @@ def guess_cost(value: str) -> float:
             if end - start >= 3:
                 cost = min(cost, best[start] + PIECE + log10(94 * (end - start)))
         best.append(cost)
+        # Whatever follows continues from one of these places and adds to its cost.
+        if cost >= HARD and min(best[repeat], best[walk], *best[-LONGEST_WORD:]) >= HARD:
+            break
     return best[-1]
 
 

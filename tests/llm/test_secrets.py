@@ -52,3 +52,12 @@ def test_context_values_and_odd_rows(spark):
         0: [("guess", 7, 19)], 1: [], 2: [], 3: [], 4: [], 5: [("assign", 0, 15)],
         6: [("assign", 0, 200_007), ("hex", 7, 200_007)],
     }
+
+
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_long_quoted_values_are_judged(quote):
+    # A made-up key.
+    key = "-----BEGIN PRIVATE KEY-----" + r"\n" + "".join(hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(31))
+    text = f"{quote}private_key{quote}: {quote}{key}{quote}, next"
+    assert len(key) > 2000 and secrets.spans_of(text) == [(16, 3, 16 + len(key))]
+    assert secrets.spans_of(f"login: {quote}{'z' * 2000}{quote}") == []
