@@ -4,12 +4,15 @@ Three patterns find assigned credentials, cloud access keys and long hexadecimal
 keys.  Beyond them, the value that follows a credential word is judged by how
 many guesses it takes: the cheapest way to cut it into words, dates, repeats,
 keyboard walks and arbitrary characters.  Only values that cost many guesses are
-reported, so ``login: welcome`` is left alone.
+reported, so ``login: welcome`` is left alone.  Which words are frequent is counted
+over the documents themselves, whatever their language.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from math import log10
 
 import pyarrow as pa
@@ -47,27 +50,39 @@ WORDS = (
     "the and you key token demo example sample temp new old my one two three"
 ).split()
 RANKS = {w: i + 1 for i, w in enumerate(WORDS)}
-LONGEST_WORD = max(map(len, WORDS))
+#: Longer words are not looked up.
+LONGEST_WORD = 24
+LETTERS = re.compile(r"[^\W\d_]{3,%d}" % LONGEST_WORD)
 LEET = str.maketrans("013457@$", "oieastas")
 WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz"]
 NEXT = {pair for row in WALKS for way in (row, row[::-1]) for pair in zip(way, way[1:])}
-DATE = re.compile(r"(?:19|20)\d\d(?:[01]\d[0-3]\d)?|[0-3]\d[01]\d(?:19|20)\d\d")
+DATE = re.compile(
+    r"(?:19|20)\d\d(?:[01]\d[0-3]\d)?|[0-3]\d[01]\d(?:19|20)\d\d"
+    r"|[0-3]?\d([-./])[0-3]?\d\1(?:(?:19|20)\d\d|\d\d)|(?:19|20)\d\d([-./])[01]?\d\2[0-3]?\d", re.A
+)
 
 
-def word_cost(piece: str) -> float | None:
-    """Guesses (power of ten) for a listed word in any case and with digits for letters."""
+def word_cost(piece: str, ranks: dict[str, int]) -> float | None:
+    """Guesses (power of ten) for a ranked word in any case and with digits for letters."""
     lowered = piece.lower()
-    plain = lowered.translate(LEET)
-    rank = RANKS.get(lowered) or RANKS.get(plain)
+    rank = ranks.get(lowered) or ranks.get(lowered.translate(LEET))
     if rank is None:
         return None
-    return log10(rank) + log10(2) * ((piece != lowered) + (lowered not in RANKS))
+    return log10(rank) + log10(2) * ((piece != lowered) + (lowered not in ranks))
+
 
+def date_cost(piece: str) -> float | None:
+    """Guesses (power of ten) for a year, or for a day written with or without separators."""
+    if not DATE.fullmatch(piece):
+        return None
+    return log10(200 if len(piece) == 4 and piece.isdigit() else 73_000 if piece.isdigit() else 730_000)
 
-def guess_cost(value: str) -> float:
+
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """Power of ten of the guesses needed for ``value``, over its cheapest segmentation.
 
-    Long values are read only until no segmentation can stay below ``HARD``.
+    ``ranks`` has the known words, 1 for the most frequent.  Long values are read
+    only until no segmentation can stay below ``HARD``.
     """
     best = [0.0]
     repeat = walk = 0
@@ -76,12 +91,14 @@ def guess_cost(value: str) -> float:
         # A stretch of arbitrary characters pays for each of them.
         cost = best[-1] + log10(size)
         for start in range(max(0, end - LONGEST_WORD), end - 1):
+            if best[start] + PIECE >= cost:
+                continue
             piece = value[start:end]
-            word = word_cost(piece)
-            if word is not None:
-                cost = min(cost, best[start] + PIECE + word)
-            if end - start in (4, 8) and DATE.fullmatch(piece):
-                cost = min(cost, best[start] + PIECE + log10(200 if end - start == 4 else 73_000))
+            known = word_cost(piece, ranks)
+            if known is None and char.isdigit() and 4 <= end - start <= 10:
+                known = date_cost(piece)
+            if known is not None:
+                cost = min(cost, best[start] + PIECE + known)
         if end > 1 and char != value[end - 2]:
             repeat = end - 1
         if end > 1 and (value[end - 2].lower(), char.lower()) not in NEXT:
@@ -96,7 +113,29 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def spans_of(text: str) -> list[tuple[int, int, int]]:
+def word_ranks(docs: DataFrame, vocabulary: int = 50_000) -> dict[str, int]:
+    """Ranks of the words known to ``guess_cost``: those of passwords, then the most frequent of ``text``.
+
+    A word counts once per document and must be in more than one.  Values given
+    to credential words do not count, so a secret never makes itself known.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter = Counter()
+            for text in batch.column(0):
+                lowered = text.as_py().lower()
+                if any(hint in lowered for hint in HINTS):
+                    lowered = ASSIGN.sub(" ", CONTEXT.sub(" ", lowered))
+                found.update(set(LETTERS.findall(lowered)))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
+    counted = docs.where("text IS NOT NULL").select("text").mapInArrow(count, "word string, n bigint")
+    top = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(vocabulary)
+    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*WORDS, *(row["word"] for row in top.collect())]))}
+
+
+def spans_of(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in a text, ordered; kinds are indexes of KINDS."""
     found = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -107,17 +146,18 @@ def spans_of(text: str) -> list[tuple[int, int, int]]:
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             known = any(a <= start and end <= b for a, b in covered)
-            if not known and guess_cost(text[start:end]) >= HARD:
+            if not known and guess_cost(text[start:end], ranks) >= HARD:
                 found.append((start, 3, end))
     return sorted(found)
 
 
-def find_secrets(text: Column) -> Column:
+def find_secrets(text: Column, ranks: dict[str, int] = RANKS) -> Column:
     """Secrets of a text as an array of ``kind``, ``start`` and ``end``, in order.
 
     Positions count characters, ``end`` exclusive.  Kinds are ``assign``,
     ``access``, ``hex`` and ``guess``; the last gives the value only, and is left
-    out where another kind covers it.  A null or empty text has no secrets.
+    out where another kind covers it.  ``ranks`` are the words that make a value easy
+    to guess, best taken from ``word_ranks``.  A null or empty text has no secrets.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -126,7 +166,7 @@ def find_secrets(text: Column) -> Column:
     )))
     def of(texts: pa.Array) -> pa.Array:
         return pa.array(
-            [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans_of(t.as_py() or "")] for t in texts], kind
+            [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans_of(t.as_py() or "", ranks)] for t in texts], kind
         )
 
     return of(text)
@@ -134,7 +174,8 @@ def find_secrets(text: Column) -> Column:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: how many of each pattern, and where all of them are."""
-    found = read_table(spark, folder, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", find_secrets(F.col("text"), word_ranks(docs)).alias("found"))
     base = F.filter("found", lambda s: s["kind"] != "guess")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

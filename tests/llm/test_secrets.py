@@ -34,7 +34,7 @@ def test_documents_match_plain_patterns(spark, sf):
         assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(s.startswith(k) for s in want) for k, _, _ in PLAIN]
 
 
-@pytest.mark.parametrize("easy", ["password", "Passw0rd", "welcome2021", "qwertyuiop", "aaaaaaaaaaaaaaaa", "14071999", "redhorse77"])
+@pytest.mark.parametrize("easy", ["password", "Passw0rd", "welcome2021", "qwertyuiop", "aaaaaaaaaaaaaaaa", "14071999", "redhorse77", "14-07-1999", "1999/7/14", "14.07.99"])
 def test_easy_values_cost_few_guesses(easy):
     assert secrets.guess_cost(easy) < secrets.HARD
 
@@ -61,3 +61,13 @@ def test_long_quoted_values_are_judged(quote):
     text = f"{quote}private_key{quote}: {quote}{key}{quote}, next"
     assert len(key) > 2000 and secrets.spans_of(text) == [(16, 3, 16 + len(key))]
     assert secrets.spans_of(f"login: {quote}{'z' * 2000}{quote}") == []
+
+
+def test_ordinary_words_are_no_secrets(spark):
+    # The value in the last two texts is made up.
+    texts = ["Comments are disabled here.", "Disabled again; patience helps.", "Have patience.", "auth: disabled",
+             "The secret is patience", "login: 14-07-1999", "auth: qvzkwyxjhb", "auth: qvzkwyxjhb"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    ranks = secrets.word_ranks(docs)
+    got = {r["doc_id"]: [tuple(s) for s in r["s"]] for r in docs.select("doc_id", secrets.find_secrets(F.col("text"), ranks).alias("s")).collect()}
+    assert got == {i: [("guess", 6, 16)] if i > 5 else [] for i in range(8)}
