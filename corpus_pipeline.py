@@ -16,8 +16,14 @@ from outlay.sources.workspace import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose language can be told; texts without a letter go.
+
+    Where no document names its language there is nothing to tell it by, and every
+    text with a letter stays.
+    """
     model = language_id.learn(language_id.training_rows(docs))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.predict(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 

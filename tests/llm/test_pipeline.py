@@ -22,3 +22,10 @@ def test_stages_keep_columns_and_documents(spark, data_root, folder):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
     assert docs.where("size(ids) = 0").count() == 0
+
+
+def test_documents_without_any_language_stay(spark):
+    corpus_pipeline = importlib.import_module("corpus_pipeline")
+    texts = ["Some words", "Слова", "12 34", "", None, "été"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 5}
