@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.llm.text import ascii_lower
@@ -40,6 +40,11 @@ def index_buckets(spark: SparkSession, table: str) -> int:
     return int(described.first()["data_type"])
 
 
+def text_digest() -> Column:
+    """SHA-256 of ``text`` with A-Z in lower case; null counts as empty."""
+    return F.unhex(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
+
+
 def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     """Decide which rows of a batch stay, and add their texts to ``index``.
 
@@ -58,10 +63,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     create_index(spark, index)
     buckets = index_buckets(spark, index)
     digests = written(
-        docs.select(
-            F.col("doc_id").cast("bigint").alias("doc_id"),
-            F.unhex(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)).alias("digest"),
-        ),
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_digest().alias("digest")),
         "digests",
     )
     groups = (
@@ -82,9 +84,18 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
 
 
 def keep_new(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` that ``deduplicate`` keeps, with all their columns."""
-    kept = deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of ``docs`` for each text that ``deduplicate`` keeps, with all its columns.
+
+    Of rows that repeat a ``doc_id`` together with its text, any one stays.
+    """
+    kept = deduplicate(docs, index).where("kept").groupBy(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
+    rows = docs.withColumn("_digest", text_digest()).join(
+        kept.agg(F.count(F.lit(1)).alias("_rows")),
+        F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")),
+    )
+    # Only repeated rows have to meet each other.
+    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["_digest"]))
+    return once.select(*docs.columns)
 
 
 def fresh_index() -> str:

@@ -52,3 +52,11 @@ def test_documents_match_sql(spark, data_root, folder):
     assert_same_rows(
         exact_dedup.deduplicate_documents(spark, path), duck_connection(path), exact_dedup.DEDUPLICATE_DOCUMENTS_SQL
     )
+
+
+def test_a_row_delivered_twice_stays_once(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "b", "y"), (3, "B", "z"), (None, "n", "u"), (None, "n", "u"), (3, "c", "v"), (4, "C", "w")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = exact_dedup.keep_new(docs, exact_dedup.fresh_index())
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a", "x"), (3, "B", "z"), (4, "C", "w"), (None, "n", "u")], key=str)
