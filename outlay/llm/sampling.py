@@ -23,3 +23,9 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """Which of ``folds`` parts a document belongs to: CRC-32 of its id as text, modulo."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def draws(doc_id: Column, seed: int, count: int) -> list[Column]:
+    """Up to eight whole numbers below 2**32 that depend on ``seed`` and ``doc_id`` alone."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(doc_id.cast("string"), F.lit(""))), 256)
+    return [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("bigint") for i in range(count)]
