@@ -30,8 +30,6 @@ from outlay.sources.workspace import written
 
 log = logging.getLogger(__name__)
 
-#: Payload bytes that go to one archive file, before compression.
-ARCHIVE_BYTES = 64 << 20
 #: Bytes decompressed at a time, and payload bytes handed on at a time.
 STEP, BATCH = 1 << 16, 16 << 20
 PAGE_URN = "urn:x-page:"
@@ -81,7 +79,9 @@ def revisits(pages: DataFrame, least: int) -> DataFrame:
     sums = written(pages.where((F.octet_length("html") >= least) & F.col("page_id").isNotNull()).select("page_id", "key"), "payload-keys")
     groups = sums.groupBy("key").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("size"))
     repeated = written(groups.where("size > 1"), "repeated-payloads")
-    return with_group(sums, repeated, "key", "size").where("page_id > first_id").select("page_id", "key", "first_id").distinct()
+    found = with_group(sums, repeated, "key", "size").where("page_id > first_id").select("page_id", "key", "first_id").distinct()
+    # Stored, so that Spark knows its size: if it is small, the pages need not move to meet it.
+    return written(found, "revisits")
 
 
 def write_archives(pages: DataFrame, path: str, least: int = 0, date: dt.datetime | None = None) -> None:
@@ -115,10 +115,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 0, date: dt.datetim
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
     ).withColumn("key", F.unhex(F.sha2("html", 256)))
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    files = 1 + size // ARCHIVE_BYTES
-    there = revisits(pages, least).repartition(files, "page_id", "key")
-    rows = pages.repartition(files, "page_id", "key").join(there, ["page_id", "key"], "left")
+    rows = pages.join(revisits(pages, least), ["page_id", "key"], "left")
     records = rows.select("page_id", "url", "html", "first_id").mapInArrow(pack, "record binary")
     records.select(F.col("record").cast("string")).write.option("lineSep", "\0").option("compression", "none").text(path)
 
