@@ -82,7 +82,7 @@ def test_copies_refer_to_the_first_page(spark, scratch_dir):
 
 def test_damaged_files_are_read_around(spark, scratch_dir):
     pages = spark.createDataFrame([(i, "u", f"text {i} " * 200) for i in range(100)], "page_id bigint, url string, html string")
-    warc.write_archives(pages, f"{scratch_dir}/a")
+    warc.write_archives(pages.coalesce(1), f"{scratch_dir}/a")
     [file] = Path(scratch_dir, "a").glob("part-*")
     data = bytearray(file.read_bytes())
     at = data.index(warc.GZIP, len(data) // 2) + 50
