@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outlay.functions.text import _col, trim_spaces
+from outlay.functions.text import SPACE_CHARS, _col
 
 # A plain decimal number: optional sign, digits and an optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The same up to the first digit of the fraction, which alone decides the rounding.
+TENTHS = r"^[+-]?[0-9]*(\.[0-9]?)?"
+# White space that is no space character: tabs, line ends and separators.
+OTHER_WHITE = "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\u2028\u2029"
 
 
 def round_scaled(c: str | Column, places: int) -> Column:
@@ -44,11 +48,11 @@ def to_whole_even(c: str | Column) -> Column:
 def parse_year(c: str | Column) -> Column:
     """Year from free text: a plain decimal number rounded half away from zero.
 
-    Surrounding spaces are ignored.  Anything else ('', 'n/a', 'CY 2021') and
+    Surrounding white space of any kind is ignored.  Anything else ('', 'n/a', 'CY 2021') and
     numbers outside the int range give null.
     """
-    text = F.regexp_replace(trim_spaces(c), r"^\s+|\s+$", "")
-    number = text.try_cast("decimal(38,6)")
+    text = F.btrim(_col(c), F.lit(SPACE_CHARS + OTHER_WHITE))
+    number = F.regexp_extract(text, TENTHS, 0).try_cast("decimal(38,1)")
     year = F.round(number, 0).try_cast("int")
     return F.when(text.rlike(PLAIN_NUMBER), year)
 

@@ -251,6 +251,8 @@ def _panel_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _rank_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Number every panel's cells in one window and keep what each panel shows.
 
+    The top-n panels are cut first, by a window that holds each cell of the others
+    alone: a plain limit on its row number lets Spark cut before the shuffle too.
     Order within a panel: budget descending for the top-n panels, year
     ascending, count descending for statuses; ties by label.  The KPI cell is
     alone in its panel.  Breakdown cells with no real rows are dropped, and
@@ -259,6 +261,9 @@ def _rank_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     Columns: *keys, panel, label, position, n, total_budget, avg_progress.
     """
     top = F.col("panel").isin(*TOP_PANELS)
+    alone = F.when(~top, F.col("label"))
+    largest = Window.partitionBy(*keys, "panel", alone).orderBy(F.desc_nulls_last("budget_sum"), F.asc_nulls_last("label"))
+    cells = cells.withColumn("place", F.row_number().over(largest)).where(F.col("place") <= max(TOP_PANELS.values()))
     order = [
         F.when(top, F.col("budget_sum")).desc_nulls_last(),
         F.when(F.col("panel") == "status", F.col("n")).desc_nulls_last(),
@@ -267,8 +272,7 @@ def _rank_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     ]
     ranked = cells.withColumn("position", F.row_number().over(Window.partitionBy(*keys, "panel").orderBy(*order)))
     is_kpi = F.col("panel") == "kpi"
-    keep = (~top | (F.col("position") <= max(TOP_PANELS.values()))) & (is_kpi | (F.col("n") > 0))
-    return ranked.where(keep).select(
+    return ranked.where(is_kpi | (F.col("n") > 0)).select(
         *keys,
         "panel",
         F.when(is_kpi, F.lit(None).cast("string")).otherwise(F.col("label")).alias("label"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from outlay.sources import (
     read_published,
     read_table,
     scan_source,
+    shared_dir,
     write_rows,
 )
 
@@ -89,9 +91,12 @@ def drill_panels_published(spark: SparkSession, folder: str, published: str | No
                            f: DrillFilter = SAMPLE_LOCAL) -> DataFrame:
     """KPI row and the four breakdowns for one filter state, from the ``published`` strict table.
 
-    The raw table is read only if nothing has been published there yet.
+    The raw table is read only if nothing has been published there yet.  By
+    default the table is kept in the session's shared folder, one for each data
+    folder, so only the first filter of a session publishes it.
     """
-    target = published or f"{new_run_dir(spark, 'publish')}/{CLEANED_TABLE}"
+    place = uuid.uuid5(uuid.NAMESPACE_URL, folder.rstrip("/")).hex
+    target = published or f"{shared_dir(spark).rstrip('/')}/published-{place}/{CLEANED_TABLE}"
     if current_version(spark, target) is None:
         publish_clean(spark, scan_source(spark, folder), target)
     return drill_panels(read_published(spark, target), f)

@@ -7,6 +7,7 @@ literals take no escapes, so the space set is spliced in as characters.
 
 from __future__ import annotations
 
+from outlay.functions.numeric import OTHER_WHITE
 from outlay.functions.text import SPACE_CHARS
 
 SPACES = "'" + SPACE_CHARS + "'"
@@ -24,10 +25,10 @@ def blank_null(expr: str) -> str:
 
 def year_text(expr: str) -> str:
     """DuckDB form of the lenient year parse."""
-    t = f"regexp_replace({trim(expr)}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({expr}, '{SPACE_CHARS + OTHER_WHITE}')"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-        f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,6))) AS INTEGER) END"
+        f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,20))) AS INTEGER) END"
     )
 
 

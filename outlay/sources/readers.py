@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from outlay.schema import RAW_SCHEMA
 
 
 NULL_SENTINEL = "\u0000"
+# Columns of the raw table that hold text even if every value looks like a number.
+TEXT_COLUMNS = ("contractId", "infraYear", "location")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,13 +33,16 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             text: Sequence[str] = TEXT_COLUMNS, **options) -> DataFrame:
     """Read a CSV export with a header, inferring types from every row.
 
     ``samplingRatio=1.0`` makes inference look at all rows, so a text value in
     the last row keeps a column as string.  Quoted fields may span lines, a
     quoted empty field stays ``''`` and an unquoted empty field is null.
-    Surrounding spaces are kept.  Pass ``schema`` to skip inference.
+    Surrounding spaces are kept.  Columns named in ``text`` stay strings whatever
+    their values, so a key such as ``007`` keeps its zeros.  Pass ``schema`` to
+    skip inference.
 
     At scale: inference is an extra full pass over the input, and a file
     whose quoted fields may span lines cannot be split between tasks, so a
@@ -60,9 +66,10 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     }
     opts.update({k: str(v) for k, v in options.items()})
     reader = spark.read.options(**opts)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").option("samplingRatio", "1.0").csv(path)
+    if schema is None:
+        inferred = reader.option("inferSchema", "true").option("samplingRatio", "1.0").csv(path).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in inferred])
+    return spark.read.options(**opts).schema(schema).csv(path)
 
 
 def is_csv_path(path: str) -> bool:

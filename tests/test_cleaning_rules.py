@@ -48,6 +48,7 @@ def test_scaled_rounding(spark, value, expected):
 @pytest.mark.parametrize("value, expected", [
     (" 2021 ", 2021), ("2021.0", 2021), ("2020.5", 2021), ("n/a", None), ("", None), ("CY 2021", None),
     (None, None), ("99999999999", None), ("-3", -3),
+    ("\t\u00a0 2021\u00a0\r\n", 2021), ("2020.4999999", 2020), ("-2020.5", -2021), (".5", 1), ("2021.", 2021), ("20 21", None),
 ])
 def test_year_parse(spark, value, expected):
     assert one(spark, parse_year, value) == expected

@@ -26,12 +26,15 @@ def test_plan_has_no_all_pairs_join_or_python_udf(spark, sf, job):
 
 
 def test_top_n_and_dedup_are_limited_before_their_shuffles(spark, sf):
-    for job in (cleaning.clean_projects, drilldown.top_contractors_per_region):
+    for job in (cleaning.clean_projects, drilldown.top_contractors_per_region, drilldown.dashboard_drilldown):
         df = job(spark, sf)
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         first_exchange = plan.index("Exchange")
         assert "WindowGroupLimit" in plan[first_exchange:]
+        if job is drilldown.dashboard_drilldown:
+            # One limit for the copies of a contract, one for the panels, on both sides of their shuffles.
+            assert plan.count("WindowGroupLimit") == 4
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf, scratch_dir):

@@ -1,9 +1,11 @@
 """The versioned publish step: readers only ever see whole, committed versions."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from outlay.plans import publishing
 from outlay.sources import (
     append,
     commit,
@@ -16,6 +18,7 @@ from outlay.sources import (
     write_rows,
     write_summary,
 )
+from rows import raw_frame, raw_row
 
 
 def frame(spark, values):
@@ -72,3 +75,13 @@ def test_register_view_names_the_plan_for_sql(spark, sf):
     by_sql = spark.sql("SELECT count(*) AS n FROM light_projects WHERE category IS NULL").first()["n"]
     assert by_sql == light.where("category IS NULL").count()
     assert view.columns == light.columns
+
+
+def test_panels_are_answered_from_the_earlier_publication(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw_projects.parquet")
+    first = raw_frame(spark, [raw_row("A", budget=6e6, progress=50.0, startDate=dt.date(2021, 1, 1))])
+    first.write.parquet(path)
+    before = publishing.drill_panels_published(spark, scratch_dir).collect()
+    first.unionByName(raw_frame(spark, [raw_row("B")])).write.mode("overwrite").parquet(path)
+    assert publishing.drill_panels_published(spark, scratch_dir).collect() == before
+    assert before[0]["total_budget"] == 6e6

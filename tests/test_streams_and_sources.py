@@ -100,6 +100,9 @@ def test_csv_reader_keeps_odd_text(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "LATE.csv"), "w", encoding="utf-8") as out:
         out.write("k,v\n1,2\n2,n/a\n")
     assert dict(scan_csv(spark, os.path.join(scratch_dir, "LATE.csv")).dtypes)["v"] == "string"
+    with open(os.path.join(scratch_dir, "KEYS.csv"), "w", encoding="utf-8") as out:
+        out.write('contractId,infraYear,budget\n"007","2021","5"\n')
+    assert tuple(scan_csv(spark, os.path.join(scratch_dir, "KEYS.csv")).first()) == ("007", "2021", 5)
 
 
 def test_plans_keep_their_shape(spark, sf):
