@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from outlay.plans import cleaning, drilldown, estimates, profiling, publishing, summaries
+from outlay.plans import cleaning, drilldown, estimates, profiling, publishing, spending, summaries
 
 CASES = [
     (cleaning, "flatten_columns"),
@@ -62,6 +62,14 @@ CASES = [
     (publishing, "refresh_all"),
     (publishing, "drop_reasons"),
     (estimates, "contractor_jv_groups"),
+    (spending, "merge_label_variants"),
+    (spending, "clustered_publish"),
+    (spending, "works_group_spending"),
+    (spending, "category_trend"),
+    (spending, "market_concentration"),
+    (spending, "completion_times"),
+    (spending, "map_tiles"),
+    (spending, "shared_contractors"),
 ]
 
 ORDERED = {"summary_by_category", "summary_by_region", "summary_by_year", "summary_by_status",
