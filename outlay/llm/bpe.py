@@ -32,8 +32,10 @@ from outlay.sources import read_table
 
 #: Characters encoded at a time, which bounds the memory of a task.
 SLICE = 2_000_000
-#: Distinct pieces of text remembered at a time by a task.
+#: Distinct chunks of text remembered at a time by a task.
 REMEMBERED = 400_000
+#: Symbols of a word up to which pairs are searched one by one.
+SHORT = 64
 
 
 def byte_characters() -> list[str]:
@@ -54,59 +56,79 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
-        self.merges = {}
-        for rank, (a, b) in enumerate(map(tuple, model["merges"])):
-            self.merges[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
+        #: Rank of each pair that can be merged, and the token that each rank makes.
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.made = [self.ids[a + b] for a, b in model["merges"]]
         self.symbols = {i: [i] for i in self.ids.values()}
-        for (a, b), (_, merged) in self.merges.items():
-            self.symbols[merged] = self.symbols[a] + self.symbols[b]
-        self.longest = max(map(len, self.ids))
+        for (a, b), rank in self.ranks.items():
+            self.symbols[self.made[rank]] = self.symbols[a] + self.symbols[b]
+        #: Tokens that end a word, without their suffix, and tokens that don't.
+        self.last = {t.removesuffix(self.end): i for t, i in self.ids.items() if t.endswith(self.end)}
+        self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.end)}
+        #: Length of the longest token that begins with two given characters.
+        self.reach: dict[str, int] = {}
+        for token in self.inner:
+            self.reach[token[:2]] = max(self.reach.get(token[:2], 1), len(token))
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
-        self.bytes = byte_characters()
-        self.fits: dict[int, bool] = {}
+        self.bytes = dict(enumerate(byte_characters()))
         self.forget()
 
     def forget(self) -> None:
-        """Start with no remembered pieces."""
+        """Start with no remembered chunks, words and pairs."""
         self.rows: dict[str, int] = {}
+        self.known: dict[str, list[int]] = {}
+        self.fits: dict[int, bool] = {}
         self.flat, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges exactly: the earliest learned first, then from the left."""
+        if len(symbols) > SHORT:
+            return self.merge_long(symbols)
+        ids, none = list(symbols), len(self.made)
+        ranks = [self.ranks.get(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks:
+            rank = min(ranks)
+            if rank == none:
+                break
+            i = ranks.index(rank)
+            ids[i : i + 2] = [self.made[rank]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.ranks.get((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = self.ranks.get((ids[i], ids[i + 1]), none)
+        return ids
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """The same by a queue of pairs, so that the time hardly grows faster than the word."""
         ids: list[int | None] = list(symbols)
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        queue = [(*self.merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
-        queue = [(rank, i, merged) for rank, merged, i in queue]
+        queue = [(self.ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(queue)
         while queue:
-            _, i, merged = heapq.heappop(queue)
+            rank, i = heapq.heappop(queue)
             j = after[i]
-            if ids[i] is None or j < 0 or self.merges.get((ids[i], ids[j]), (0, None))[1] != merged:
+            if ids[i] is None or j < 0 or self.ranks.get((ids[i], ids[j])) != rank:
                 continue
-            ids[i], ids[j], after[i] = merged, None, after[j]
+            ids[i], ids[j], after[i] = self.made[rank], None, after[j]
             if after[i] >= 0:
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.merges:
-                    rank, new = self.merges[ids[left], ids[right]]
-                    heapq.heappush(queue, (rank, left, new))
+                if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.ranks:
+                    heapq.heappush(queue, (self.ranks[ids[left], ids[right]], left))
         return [i for i in ids if i is not None]
 
     def propose(self, word: str) -> list[int]:
         """Cut a word greedily into its longest tokens."""
         found, at, end = [], 0, len(word)
-        while at < end:
-            token = self.ids.get(word[at:] + self.end) if end - at <= self.longest else None
-            if token is not None:
-                found.append(token)
-                break
-            for stop in range(min(end - 1, at + self.longest), at, -1):
-                token = self.ids.get(word[at:stop])
-                if token is not None:
-                    break
+        while (token := self.last.get(word[at:])) is None:
+            stop = min(end - 1, at + self.reach.get(word[at : at + 2], 1))
+            while (token := self.inner.get(word[at:stop])) is None:
+                stop -= 1
             found.append(token)
             at = stop
+        found.append(token)
         return found
 
     def compatible(self, codes: np.ndarray) -> np.ndarray:
@@ -144,11 +166,14 @@ class WordEncoder:
         """Words (in byte characters) and special token ids of a text without white space."""
         found: list[str | int] = []
         at = 0
+        if chunk.isascii() and chunk.isprintable() and not self.specials.search(chunk):
+            # Such characters stand for themselves and are always composed.
+            return self.words.findall(chunk.lower())
         for special in [*self.specials.finditer(chunk), None]:
             plain = unicodedata.normalize("NFC", chunk[at : special.start() if special else None])
             # Lower-cased character by character, so a final sigma is not special.
             plain = plain.replace("Σ", "σ").lower()
-            found += ["".join(self.bytes[b] for b in w.encode()) for w in self.words.findall(plain)]
+            found += [w.encode().decode("latin-1").translate(self.bytes) for w in self.words.findall(plain)]
             if special:
                 found.append(self.special[special[0]])
                 at = special.end()
@@ -157,8 +182,9 @@ class WordEncoder:
     def learn(self, chunks: list[str]) -> None:
         """Encode and remember pieces of text that were not met before."""
         split = [self.pieces(c) for c in chunks]
-        words = list(dict.fromkeys(p for s in split for p in s if isinstance(p, str)))
-        known = dict(zip(words, self.encode_words(words)))
+        known = self.known
+        words = list(dict.fromkeys(p for s in split for p in s if isinstance(p, str) and p not in known))
+        known.update(zip(words, self.encode_words(words)))
         ids = [[t for p in s for t in (known[p] if isinstance(p, str) else [p])] for s in split]
         self.flat = np.r_[self.flat, np.array([t for i in ids for t in i], np.int32)]
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)]
