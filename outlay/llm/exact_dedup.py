@@ -5,7 +5,8 @@ sorted by digest.  A new batch is reduced to one row per digest, which lands in
 the same buckets, so the sort-merge anti-join that finds unseen texts reads the
 index in place and never shuffles it.  Unseen digests are appended.
 
-Texts themselves are read once, to compute their digest, and never move.
+Every digest is stored with the batch that brought it, so a batch that is run
+again after a failure gets the same decisions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.llm.groups import with_group
 from outlay.llm.text import ascii_lower
 from outlay.sources import read_table
 from outlay.sources.workspace import written
@@ -29,7 +31,7 @@ def create_index(spark: SparkSession, table: str, buckets: int | None = None) ->
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS"
     )
 
@@ -45,13 +47,16 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
 
 
-def deduplicate(docs: DataFrame, index: str) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str, batch: str | None = None) -> DataFrame:
     """Decide which rows of a batch stay, and add their texts to ``index``.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts
     as empty.  Of equal texts in the batch the row with the largest ``doc_id``
     stays, unless an earlier batch already brought the text.
 
+    ``batch`` names the batch.  Run again under the same name, the same rows get the
+    same decisions; without a name every run counts as a new batch.
+
     Returns one row per input row: ``doc_id``, ``digest`` (SHA-256 of the
     lower-cased text), ``keep_id`` (the row that stays, from this batch or an
     earlier one), ``group_size`` (equal texts in this batch) and ``kept``.
@@ -59,7 +64,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     text share one decision.  Rows without a ``doc_id`` lose against rows with
     one.  An empty batch gives no rows and leaves the index as it was.
     """
-    spark = docs.sparkSession
+    spark, batch = docs.sparkSession, batch or uuid.uuid4().hex
     create_index(spark, index)
     buckets = index_buckets(spark, index)
     digests = written(
@@ -71,31 +76,33 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
         .agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("group_size"))
         .repartition(buckets, "digest")
     )
-    seen = spark.table(index).hint("merge")
+    stored = spark.table(index)
+    seen = stored.where(F.col("batch") != batch).hint("merge")
     unseen = groups.join(seen, "digest", "left_anti").withColumn("keep_id", F.col("last_id"))
     known = groups.join(seen.groupBy("digest").agg(F.max("keep_id").alias("keep_id")), "digest")
     decided = written(
         unseen.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False))), "decided"
     )
-    decided.where("new").select("digest", "keep_id").repartition(buckets, "digest").write.insertInto(index)
-    return digests.join(decided, "digest").select(
+    new = decided.where("new").select("digest", "keep_id", F.lit(batch).alias("batch")).repartition(buckets, "digest")
+    if not stored.where(F.col("batch") == batch).isEmpty():
+        new = new.join(stored.where(F.col("batch") == batch).hint("merge"), "digest", "left_anti")
+    new.write.insertInto(index)
+    return with_group(digests, decided, "digest", "group_size").select(
         "doc_id", "digest", "keep_id", "group_size", (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept")
     )
 
 
-def keep_new(docs: DataFrame, index: str) -> DataFrame:
+def keep_new(docs: DataFrame, index: str, batch: str | None = None) -> DataFrame:
     """One row of ``docs`` for each text that ``deduplicate`` keeps, with all its columns.
 
     Of rows that repeat a ``doc_id`` together with its text, any one stays.
     """
-    kept = deduplicate(docs, index).where("kept").groupBy(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
-    rows = docs.withColumn("_digest", text_digest()).join(
-        kept.agg(F.count(F.lit(1)).alias("_rows")),
-        F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")),
-    )
+    kept = deduplicate(docs, index, batch).where("kept").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("rows"))
+    # The columns travel in a struct, where their names meet no others.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), text_digest().alias("sum"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sum") == F.col("digest")))
     # Only repeated rows have to meet each other.
-    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["_digest"]))
-    return once.select(*docs.columns)
+    return rows.where("rows = 1").unionByName(rows.where("rows > 1").dropDuplicates(["sum"])).select("row.*")
 
 
 def fresh_index() -> str:

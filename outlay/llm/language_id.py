@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlay.llm.sampling import bounded_sample, fold_of
 from outlay.sources import read_table
+from outlay.sources.workspace import written
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -78,12 +79,13 @@ def log_frequencies(counts: dict[str, np.ndarray], languages: int) -> dict[str,
     return {k: np.log((n + 0.1) / (total + 0.1 * len(counts))) for k, n in counts.items()}
 
 
-def learn(labelled: DataFrame, sample_rows: int = 10_000, vocabulary: int = 50_000) -> LanguageModel:
+def learn(labelled: DataFrame, sample_rows: int = 10_000, vocabulary: int = 12_500) -> LanguageModel:
     """Count words per language in ``text`` and ``lang`` of labelled rows.
 
     Two documented bounds keep the model small: whole texts of about
     ``sample_rows`` rows, chosen by the hash of ``doc_id``, and the
-    ``vocabulary`` most frequent words.  Rows without text or language teach
+    ``vocabulary`` most frequent words of each language, so a frequent language
+    never crowds out a rare one.  Rows without text or language teach
     nothing.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -101,11 +103,10 @@ def learn(labelled: DataFrame, sample_rows: int = 10_000, vocabulary: int = 50_0
     counted = bounded_sample(rows, "doc_id", sample_rows).select("lang", "text").mapInArrow(
         count, "lang string, word string, n bigint"
     )
-    top = (
-        counted.groupBy("word", "lang").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-        .orderBy(F.desc("total"), "word").limit(vocabulary).collect()
-    )
+    counts = written(counted.groupBy("word", "lang").agg(F.sum("n").alias("n")), "word-counts")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= vocabulary).select("word").distinct()
+    top = counts.join(frequent, "word").groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("by")).orderBy("word").collect()
     languages = sorted({lang for row in top for lang, _ in row["by"]})
     words, ngrams = {}, {}
     for row in top:

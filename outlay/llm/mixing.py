@@ -12,6 +12,7 @@ Everything is Spark's own expressions: no Python runs on the executors.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,16 @@ from outlay.llm.sampling import bounded_sample
 from outlay.sources import read_table
 from outlay.sources.workspace import written
 
+log = logging.getLogger(__name__)
+
 #: Wanted share of tokens per domain.
 TARGETS = {"clean": 0.96, "junk": 0.02, "toxic": 0.02}
 #: Slots that words are hashed to.
 SLOTS = 16_384
-#: Steps of the fit at most, and the miss (as a share of the target) at which it ends.
-STEPS, CLOSE = 40, 1e-4
+#: The fit ends when targets are missed by less than this share, or when no step brings them closer.
+CLOSE = 1e-4
+#: Steps without a gain of a hundredth after which the fit gives up.
+PATIENCE = 5
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -96,12 +101,13 @@ def posteriors(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
     return logs.select("doc_id", "tokens", *((odds[d] / sum(odds.values())).alias(f"p_{d}") for d in weights))
 
 
-def fit_rates(found: DataFrame, targets: dict[str, float]) -> Column:
+def fit_rates(found: DataFrame, targets: dict[str, float], most: float | None = None) -> Column:
     """Rate of each document of ``posteriors``, as an expression over its columns.
 
     The domain with the largest target keeps its tokens, and the others are
-    thinned out or repeated to match.  Domains without tokens are left out of the
-    targets.
+    thinned out or repeated to match.  No rate exceeds ``most``, so a domain that
+    would need more keeps what it has.  Domains without tokens are left out of the
+    targets.  A fit that ends short of them says so in the log.
     """
     total = lambda rate: [F.sum(rate * F.col("tokens") * F.col(f"p_{d}")).alias(d) for d in targets]
     there = {d: n for d, n in found.agg(*total(F.lit(1.0))).first().asDict().items() if n}
@@ -112,41 +118,45 @@ def fit_rates(found: DataFrame, targets: dict[str, float]) -> Column:
     largest = max(there, key=targets.__getitem__)
     size = there[largest] * share / targets[largest]
     wanted = {d: size * targets[d] / share for d in there}
-    now = there
-    for _ in range(STEPS):
-        miss = {d: now[d] - wanted[d] for d in there}
-        if max(abs(m) / max(wanted[d], 1.0) for d, m in miss.items()) < CLOSE:
-            break
+    if most is not None:
+        wanted = {d: min(size, most * there[d]) for d, size in wanted.items()}
+    far = lambda now: max(abs(now[d] - wanted[d]) / max(wanted[d], 1.0) for d in there)
+    now, best, waited = there, (far(there), rate), 0
+    while best[0] >= CLOSE and waited < PATIENCE:
         # Steps are scaled by each domain's tokens, and rates stay nonnegative.
-        rate = F.greatest(F.lit(0.0), rate - sum(F.col(f"p_{d}") * F.lit(m / there[d]) for d, m in miss.items()))
+        rate = F.greatest(F.lit(0.0), rate - sum(F.col(f"p_{d}") * F.lit((now[d] - wanted[d]) / there[d]) for d in there))
+        rate = rate if most is None else F.least(F.lit(most), rate)
         now = found.agg(*total(rate)).first().asDict()
-    return rate
+        waited = 0 if far(now) < best[0] * 0.99 else waited + 1
+        best = min(best, (far(now), rate), key=lambda b: b[0])
+    if best[0] >= CLOSE:
+        log.warning("the mix misses a target by %.2f%%", 100 * best[0])
+    return best[1]
 
 
-def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], most: float | None = None) -> DataFrame:
     """Rates that mix ``docs`` to ``targets``.
 
     ``labels`` has ``doc_id`` and ``domain``.  Returns one row per document:
     ``doc_id``, ``tokens``, ``p_<domain>`` for each domain, ``rate`` and
     ``copies``, a whole number that is ``rate`` on average and depends on the
-    ``doc_id`` alone.  Empty and null texts have no tokens and the probabilities
+    ``doc_id`` alone.  With ``most`` 1 no document is repeated.  Empty and null texts have no tokens and the probabilities
     of the labels' shares.  Without labels all domains are equally likely.
     """
     found = written(posteriors(docs, learn(docs, labels, list(targets))), "posteriors")
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col("doc_id")), F.lit(1_000_000)) / 1e6
     # Rates a hair below a whole number, from rounding, count as that number.
-    return found.withColumn("rate", fit_rates(found, targets)).withColumn(
-        "copies", F.floor(F.col("rate") + chance + 1e-3).cast("int")
+    return found.withColumn("rate", fit_rates(found, targets, most)).withColumn(
+        "copies", F.floor(F.round("rate", 3) + chance).cast("int")
     )
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], most: float | None = None) -> DataFrame:
     """The rows of ``docs``, each as often as its ``copies`` say."""
-    copies = mixing_rates(docs, labels, targets).groupBy(F.col("doc_id").alias("_mixed_id")).agg(
-        F.max("copies").alias("_copies")
-    )
-    mixed = docs.join(copies.where(F.col("_copies") > 0), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))
+    found = mixing_rates(docs, labels, targets, most).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # The columns travel in a struct, where their names meet no others.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(found, F.col("id").eqNullSafe(F.col("doc_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outlay.sources import read_table
+from outlay.sources.workspace import written
 
 KINDS = ["assign", "access", "hex", "guess"]
 ASSIGN = re.compile(
@@ -131,8 +133,14 @@ def word_ranks(docs: DataFrame, vocabulary: int = 50_000) -> dict[str, int]:
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     counted = docs.where("text IS NOT NULL").select("text").mapInArrow(count, "word string, n bigint")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(vocabulary)
-    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*WORDS, *(row["word"] for row in top.collect())]))}
+    words = written(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    # A histogram of few steps tells from which count on there are no more than
+    # ``vocabulary`` words, so only these are sorted and reach the driver.
+    step = F.floor(F.log2("n") * 64)
+    steps = sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True)
+    lowest = next((s for (s, _), total in zip(steps, accumulate(n for _, n in steps)) if total > vocabulary), 0)
+    top = words.where(step > lowest).orderBy(F.desc("n"), "word").collect()
+    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*WORDS, *(row["word"] for row in top)]))}
 
 
 def spans_of(text: str, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, int]]:

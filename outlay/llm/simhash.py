@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outlay.llm.groups import with_group
 from outlay.operators.components import connected_components
 from outlay.sources import read_table
 from outlay.sources.workspace import written
@@ -150,30 +151,48 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of few bits.
 
-    Returns ``doc_id``, ``fp`` (the fingerprint) and ``component_id``, the
-    smallest ``doc_id`` reachable through fingerprints at most ``distance`` bits
-    apart, the document itself included.  Texts without words all have the
+    Returns ``doc_id``, ``fp`` (the fingerprint), ``component_id``, the smallest
+    ``doc_id`` reachable through fingerprints at most ``distance`` bits apart, the
+    document itself included, ``component`` (a number for the group) and
+    ``text_key`` (a hash of the text).  Texts without words all have the
     fingerprint zero and are linked like any others.  Rows that repeat a
     ``doc_id`` each get a row.  Documents without a ``doc_id`` take the group of
     their fingerprint.  Other columns are ignored.
     """
-    prints = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
-    firsts = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    prints = written(docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"), fingerprint(F.col("text"), shingle).alias("fp")
+    ), "fingerprints")
+    firsts = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size")), "distinct-fingerprints")
     linked = connected_components(close_links(firsts.select("fp"), distance)).withColumnRenamed("node", "fp")
     named = written(
         firsts.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp")), "named-fingerprints"
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = written(named.join(smallest, "component").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = written(named.join(smallest, "component").select("fp", "size", "component_id", "component"), "fingerprint-groups")
+    return with_group(prints, groups, "fp", "size").select("doc_id", "fp", "component_id", "component", "text_key")
+
+
+def text_key() -> Column:
+    """A hash that tells the texts of rows with one ``doc_id`` apart; null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group."""
-    kept = near_duplicates(docs, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(
-        kept.select(F.col("doc_id").alias("_kept_id")), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi"
+    """One row of ``docs`` for each group: the one with the smallest ``doc_id``, with all its columns.
+
+    Rows without a ``doc_id`` come last.  Of rows that repeat the ``doc_id``, the one
+    with the smallest hash of its text stays.
+    """
+    each = near_duplicates(docs, shingle, distance).groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"), "rows")
+    firsts = each.groupBy("component").agg(F.min(order).alias("first"))
+    # The columns travel in a struct, where their names meet no others.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), text_key().alias("key")).join(
+        firsts.select("first.first_id", "first.first_key", "first.rows", "component"),
+        F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("first_key")),
     )
+    # Only repeated rows have to meet each other.
+    return rows.where("rows = 1").unionByName(rows.where("rows > 1").dropDuplicates(["component"])).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,3 +60,19 @@ def test_a_row_delivered_twice_stays_once(spark):
     kept = exact_dedup.keep_new(docs, exact_dedup.fresh_index())
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a", "x"), (3, "B", "z"), (4, "C", "w"), (None, "n", "u")], key=str)
+
+
+def test_a_batch_run_again_gets_the_same_decisions(spark):
+    index = exact_dedup.fresh_index()
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "A", "y"), (3, "b", "z")], SCHEMA)
+    runs = [sorted(map(tuple, exact_dedup.deduplicate(docs, index, batch="monday").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and [r[0] for r in runs[0] if r[-1]] == [2, 3]
+    assert spark.table(index).count() == 2
+    assert not any(r["kept"] for r in exact_dedup.deduplicate(docs, index, batch="tuesday").collect())
+
+
+def test_column_names_meet_no_others(spark):
+    names = ["doc_id", "text", "_rows", "_kept_id", "_digest", "digest", "rows", "id", "sum", "row", "keep_id", "size"]
+    docs = spark.createDataFrame([(1, "a", *range(10)), (2, "A", *range(10))], names)
+    kept = exact_dedup.keep_new(docs, exact_dedup.fresh_index())
+    assert kept.columns == names and [tuple(r) for r in kept.collect()] == [(2, "A", *range(10))]

@@ -33,3 +33,12 @@ def test_without_labels_everything_is_undetermined(spark):
     model = language_id.learn(none)
     one = spark.createDataFrame([("words",)], "text string").select(language_id.predict(F.col("text"), model).alias("p"))
     assert one.first()["p"]["lang"] == "und"
+
+
+def test_a_frequent_language_leaves_room_for_a_rare_one(spark):
+    many = [(i, " ".join(f"{a}{b}ton" for a in "bcdfg" for b in "aeiou"), "xx") for i in range(50)]
+    docs = spark.createDataFrame([*many, (99, "mbira nyoka", "yy")], "doc_id bigint, text string, lang string")
+    model = language_id.learn(docs, vocabulary=5)
+    assert len(model.words) == 7
+    got = docs.where("doc_id = 99").select(language_id.predict(F.col("text"), model).alias("p")).first()["p"]
+    assert got["lang"] == "yy" and got["score"] > 0.9

@@ -31,3 +31,23 @@ def test_odd_rows(spark):
     assert mixed.columns == docs.columns and mixed.count() > 10
     assert mixing.mix(docs.limit(0), labels, {"a": 0.5, "b": 0.5}).count() == 0
     assert mixing.mixing_rates(docs, labels.limit(0), {"a": 0.5, "b": 0.5}).where("rate != 1").count() == 0
+
+
+def test_unwanted_text_is_never_repeated(spark):
+    # Far less junk than its target: it keeps what it has, and nothing grows.
+    rows = [(i, "good words all day", 1, 1) for i in range(300)] + [(i, "trash stuff here now", 1, 1) for i in range(300, 310)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _copy int, copies int")
+    labels = docs.selectExpr("doc_id", "if(doc_id < 300, 'a', 'b') AS domain")
+    mixed = mixing.mix(docs, labels, {"a": 0.5, "b": 0.5}, most=1.0)
+    assert mixed.columns == docs.columns and mixed.count() == 310
+    assert mixing.mix(docs, labels, {"a": 0.5, "b": 0.5}).count() > 500
+    thinned = mixing.mixing_rates(docs, labels, {"a": 0.99, "b": 0.01}, most=1.0).agg({"rate": "max"}).first()[0]
+    assert thinned <= 1.0
+
+
+def test_a_missed_target_is_reported(spark, caplog):
+    # Every text belongs to both domains alike, so their weights can't be told apart.
+    docs = spark.createDataFrame([(i, "same words") for i in range(10)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id < 5, 'a', 'b') AS domain")
+    mixing.mixing_rates(docs, labels, {"a": 0.9, "b": 0.1}).collect()
+    assert "misses a target" in caplog.text

@@ -71,3 +71,11 @@ def test_ordinary_words_are_no_secrets(spark):
     ranks = secrets.word_ranks(docs)
     got = {r["doc_id"]: [tuple(s) for s in r["s"]] for r in docs.select("doc_id", secrets.find_secrets(F.col("text"), ranks).alias("s")).collect()}
     assert got == {i: [("guess", 6, 16)] if i > 5 else [] for i in range(8)}
+
+
+def test_known_words_are_the_most_frequent_ones(spark):
+    rows = [(f"word{'abcdefghij'[i]} " * 3,) for i in range(10) for _ in range(2 * i)]
+    docs = spark.createDataFrame(rows, "text string")
+    ranks = secrets.word_ranks(docs, vocabulary=4)
+    found = [w for w in ranks if w.startswith("word")]
+    assert found == ["wordj", "wordi", "wordh", "wordg"]

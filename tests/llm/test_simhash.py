@@ -71,3 +71,16 @@ def test_odd_rows(spark):
     assert {r["doc_id"] for r in simhash.keep_first(docs).collect()} == {2, 4, 9}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert simhash.fingerprint_of(long.encode(), 4) == plain_fingerprint(long) - (plain_fingerprint(long) >> 63 << 64)
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made up: near copies, a repeated id with another text, and names that the operator uses itself.
+    same = " ".join(f"word{i}" for i in range(400))
+    names = ["doc_id", "text", "_kept_id", "component", "fp", "rows", "key", "first"]
+    rows = [(3, same), (5, same + " end"), (5, same + " stop"), (5, "something else entirely"), (None, same), (None, "only here"), (7, "twice"), (7, "twice")]
+    docs = spark.createDataFrame([(*r, *range(6)) for r in rows], names)
+    kept = simhash.keep_first(docs)
+    assert kept.columns == names
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(3, same), (5, "something else entirely"), (None, "only here"), (7, "twice")], key=str
+    )
