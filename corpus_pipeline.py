@@ -15,8 +15,14 @@ from outlay.sources import read_table
 from outlay.sources.workspace import written
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go.
+#: Languages to keep, None for all that the documents name, and how sure one must be.
+LANGUAGES: tuple[str, ...] | None = None
+LEAST_SCORE = 0.5
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: tuple[str, ...] | None = LANGUAGES,
+                   least: float = LEAST_SCORE) -> DataFrame:
+    """Documents in one of the wanted languages; texts whose language is uncertain go.
 
     Where no document names its language there is nothing to tell it by, and every
     text with a letter stays.
@@ -24,7 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language_id.learn(language_id.training_rows(docs))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.predict(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
+    found = docs.select(F.struct("*").alias("row"), language_id.predict(F.col("text"), model).alias("found"))
+    wanted = F.col("found.lang").isin(*(model.languages if languages is None else languages))
+    return found.where(wanted & (F.col("found.score") >= least)).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +46,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents thinned out until clean, junk and toxic text have their target weights."""
-    return mixing.mix(docs, mixing.document_domains(spark, folder), mixing.TARGETS)
+    """Documents thinned out until junk and toxic text have their target weights at most; none is repeated."""
+    return mixing.mix(docs, mixing.document_domains(spark, folder), mixing.TARGETS, most=1.0)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
