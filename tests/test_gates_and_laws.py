@@ -209,6 +209,25 @@ def test_local_requests_get_the_same_answers_with_or_without_broadcast(spark, sf
     clean.unpersist()
 
 
+def test_local_requests_never_write_pairs_of_requests_and_contracts(spark, scratch_dir):
+    # Made-up contracts of different firms, and filters that each match almost all of them.
+    raw = raw_frame(spark, [raw_row(f"K{i}", 1e6 + i % 50, contractor=f"F{i}", progress=50.0) for i in range(400)])
+    raw.write.parquet(f"{scratch_dir}/raw")
+    clean = cleaning.clean_projects(spark.read.parquet(f"{scratch_dir}/raw"))
+    requests = spark.range(300).selectExpr(
+        "id AS request_id", "'local' AS scope", "CAST(NULL AS STRING) AS region", "CAST(NULL AS STRING) AS category",
+        "id / 1e6 AS budget_min_m", "9.0D AS budget_max_m", "0.0D AS progress_min", "100.0D AS progress_max", "CAST(NULL AS DATE) AS date_from",
+    )
+    reqs = drilldown._request_frame(requests)
+    whole = drilldown.answer_local_requests(reqs, clean)
+    divided = drilldown.answer_local_requests(reqs, clean, searched=30)
+    rows = sorted(whole.collect(), key=str)
+    assert rows == sorted(divided.collect(), key=str)
+    firms = sorted((r["position"], r["label"]) for r in rows if r["request_id"] == 0 and r["panel"] == "contractor")
+    assert firms == list(enumerate(sorted(f"F{i}" for i in range(49, 400, 50)) + ["F148", "F198"], 1))
+    assert "FlatMapCoGroupsInArrow" in whole._jdf.queryExecution().toString()
+
+
 def test_requests_at_their_bounds_and_odd_ones(spark):
     clean = cleaning.clean_projects(raw_frame(spark, [
         raw_row("A", 5e6, progress=25.0, startDate=D(2020, 1, 1)),
