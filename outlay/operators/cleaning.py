@@ -126,9 +126,13 @@ def latest_first(date_col: str, tie_break: Sequence[str] = ()) -> list[Column]:
     return [F.col(date_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
 
 
-def keep_latest(df: DataFrame, key: str | Column, order_by: Sequence[Column], key_name: str | None = None) -> DataFrame:
+def keep_latest(df: DataFrame, key: str | Column, order_by: Sequence[Column], key_name: str | None = None,
+                within: Sequence[str] = ()) -> DataFrame:
     """Keep the first row of each key under ``order_by``.
 
+    ``within`` names columns that the key determines.  Rows that are partitioned by
+    them already are not shuffled again.
+
     ``row_number() = 1`` lets Spark run a per-partition top-1 before the
     shuffle (a window group limit), so a key that repeats in a large share of
     the rows still sends at most one row per input partition across the
@@ -140,7 +144,7 @@ def keep_latest(df: DataFrame, key: str | Column, order_by: Sequence[Column], ke
         name = key_name or "_key"
         df = df.withColumn(name, key)
         part = F.col(name)
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(part).orderBy(*order_by)))
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*within, part).orderBy(*order_by)))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -42,10 +42,14 @@ def key_bucket(key: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def merge_clean(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge two strict tables by key; the row that wins the strict order stays."""
+def merge_clean(current: DataFrame | None, incoming: DataFrame, buckets: int) -> DataFrame:
+    """Merge two strict tables by key; the row that wins the strict order stays.
+
+    Rows are shuffled once, to their ``bucket``, where they are merged and written.
+    """
     both = incoming if current is None else current.unionByName(incoming)
-    return keep_latest(both, "contract_id", strict_order())
+    placed = both.withColumn("bucket", key_bucket("contract_id", buckets)).repartition("bucket")
+    return keep_latest(placed, "contract_id", strict_order(), within=["bucket"])
 
 
 def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS,
@@ -84,7 +88,7 @@ def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets
         buckets, touched = enough, sorted(stored)
     old_paths = [stored[b][0] for b in touched if b in stored]
     current = spark.read.parquet(*old_paths).select(*CLEAN_COLUMNS) if old_paths else None
-    merged = merge_clean(current, clean_projects(batch)).withColumn("bucket", key_bucket("contract_id", buckets))
+    merged = merge_clean(current, clean_projects(batch), buckets)
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gates = pre_write_gates(stored_rows + batch_rows, merged.drop("bucket")).collect()
@@ -93,7 +97,7 @@ def upsert_batch(spark: SparkSession, batch_raw: DataFrame, target: str, buckets
             raise GateFailure(failed)
         merged_rows = int(next(r["observed"] for r in gates if r["check"] == "row_bounds"))
         version = f"{target.rstrip('/')}/versions/v-{stamp()}"
-        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(version)
+        merged.write.mode("errorifexists").partitionBy("bucket").parquet(version)
     finally:
         merged.unpersist()
     # Reopen the written buckets: per-bucket row counts and the null checks in one pass.
