@@ -8,7 +8,9 @@ are; only the states still open are compared with a new release and written anew
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,34 +25,66 @@ def add_release(release: DataFrame, day: dt.date, target: str) -> None:
     changes nothing, so a job that stopped can be run again; an earlier day that
     is missing is an error.  ``release`` has one row per ``contract_id``.
     """
-    spark, tag = release.sparkSession, day.isoformat()
-    last = current_commit(spark, target)
-    if last is not None and last["tag"] >= tag:
-        if commits(spark, target).where(F.col("tag") == tag).isEmpty():
-            raise ValueError(f"release {tag} is older than the last one, {last['tag']}")
-        return
-    state = F.struct(*CLEAN_COLUMNS).alias("state")
-    new = release.select(F.col("contract_id").alias("new_id"), state.alias("new"))
-    parts = [tuple(p) for p in last["parts"]] if last else []
-    still_open = [path for is_open, path, _ in parts if is_open]
-    if still_open:
-        old = spark.read.parquet(*still_open).select(F.col("contract_id").alias("old_id"), F.struct(*CLEAN_COLUMNS).alias("old"), "valid_from")
-    else:
-        old = new.limit(0).select(F.col("new_id").alias("old_id"), F.col("new").alias("old"), F.lit(day).alias("valid_from"))
-    same = F.col("old").eqNullSafe(F.col("new"))
-    row = lambda state, start, end: F.struct(state.alias("state"), start.alias("valid_from"), end.cast("date").alias("valid_to"))
-    known = F.when(F.col("old_id").isNotNull(), row(F.col("old"), F.col("valid_from"), F.when(~same, F.lit(day))))
-    begun = F.when(F.col("new_id").isNotNull() & ~same, row(F.col("new"), F.lit(day), F.lit(None)))
-    both = old.join(new, F.col("old_id") == F.col("new_id"), "full").select(F.explode(F.array_compact(F.array(known, begun))).alias("r"))
-    counted, is_open = Observation("states"), F.col("valid_to").isNull()
-    rows = both.select("r.state.*", "r.valid_from", "r.valid_to").observe(
-        counted, F.count_if(~is_open).alias("0"), F.count_if(is_open).alias("1")
+    add_releases([(day, release)], target)
+
+
+def add_releases(releases: Iterable[tuple[dt.date, DataFrame]], target: str) -> None:
+    """Add several releases, each with its day, one at a time as ``add_release`` does.
+
+    The open states are kept between releases where their contracts are, so only the
+    first release reads them from ``target``.  Releases that are partitioned by
+    ``contract_id`` alike are then compared without a shuffle.
+    """
+    states = None
+    for day, release in releases:
+        spark, tag = release.sparkSession, day.isoformat()
+        last = current_commit(spark, target)
+        if last is not None and last["tag"] >= tag:
+            if commits(spark, target).where(F.col("tag") == tag).isEmpty():
+                raise ValueError(f"release {tag} is older than the last one, {last['tag']}")
+            continue
+        parts = [tuple(p) for p in last["parts"]] if last else []
+        if states is None:
+            states = open_states(release, [path for is_open, path, _ in parts if is_open])
+        now = states_on(release, day, states).persist(StorageLevel.MEMORY_AND_DISK)
+        version = f"{target.rstrip('/')}/versions/v-{stamp()}"
+        # The first number of a part says whether its states are open.
+        parts = [p for p in parts if not p[0]]
+        for is_open, rows in ((1, now.withColumn("valid_to", F.lit(None).cast("date"))), (0, ended_states(states, now, day))):
+            counted, path = Observation("states"), f"{version}/open={is_open}"
+            rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            if counted.get["rows"]:
+                parts.append((is_open, path, counted.get["rows"]))
+        commit(spark, target, version, tag=tag, parts=parts)
+        states.unpersist()
+        states = now
+    if states is not None:
+        states.unpersist()
+
+
+def open_states(release: DataFrame, paths: list[str]) -> DataFrame:
+    """The stored states that are still open; none before the first release."""
+    if not paths:
+        return release.limit(0).select(*CLEAN_COLUMNS, F.lit(None).cast("date").alias("valid_from"))
+    stored = release.sparkSession.read.parquet(*paths).select(*CLEAN_COLUMNS, "valid_from")
+    return stored.repartition("contract_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def states_on(release: DataFrame, day: dt.date, states: DataFrame) -> DataFrame:
+    """The rows of ``release`` with the day from which they are valid: an earlier one if the state was open already."""
+    old = states.select(F.col("contract_id").alias("old_id"), F.struct(*CLEAN_COLUMNS).alias("old"), F.col("valid_from").alias("since"))
+    same = F.col("old").eqNullSafe(F.struct(*(release[c] for c in CLEAN_COLUMNS)))
+    return release.join(old, release["contract_id"] == F.col("old_id"), "left").select(
+        *(release[c] for c in CLEAN_COLUMNS), F.when(same, F.col("since")).otherwise(F.lit(day)).alias("valid_from")
     )
-    version = f"{target.rstrip('/')}/versions/v-{stamp()}"
-    rows.withColumn("open", is_open.cast("int")).write.partitionBy("open").parquet(version)
-    # The first number of a part says whether its states are open.
-    written = [(o, f"{version}/open={o}", counted.get[str(o)]) for o in (0, 1) if counted.get[str(o)]]
-    commit(spark, target, version, tag=tag, parts=[p for p in parts if not p[0]] + written)
+
+
+def ended_states(states: DataFrame, now: DataFrame, day: dt.date) -> DataFrame:
+    """Those of the open ``states`` that are not among the states of ``now``, which ends them."""
+    kept = now.select(F.col("contract_id").alias("new_id"), F.col("valid_from").alias("since"))
+    return states.join(kept, F.col("contract_id") == F.col("new_id"), "left").where(
+        ~F.col("valid_from").eqNullSafe(F.col("since"))
+    ).select(*CLEAN_COLUMNS, "valid_from", F.lit(day).alias("valid_to"))
 
 
 def table_as_of(spark: SparkSession, target: str, day: dt.date) -> DataFrame:

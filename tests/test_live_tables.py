@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
+from outlay.functions import trim_spaces
 from outlay.operators.cleaning import clean_projects
 from outlay.operators.drilldown import DrillFilter, drill_panels
-from outlay.operators.history import add_release, table_as_of
+from outlay.operators.history import add_release, add_releases, ended_states, states_on, table_as_of
 from outlay.operators.live_panels import read_panels, update_panels
 from outlay.operators.upsert import upsert_batch
 from outlay.sources import commits, read_published
@@ -50,3 +52,34 @@ def test_history_gives_every_release_back(spark, scratch_dir):
     assert spans == {("A", 2020, 2022), ("A", 2023, 2024), ("B", 2020, 2021), ("B", 2021, 2024), ("D", 2023, 2024)}
     with pytest.raises(ValueError):
         add_release(clean_projects(raw_frame(spark, [a])), dt.date(2019, 1, 1), scratch_dir)
+
+
+def test_releases_cut_from_the_same_rows_are_compared_without_a_shuffle(spark, scratch_dir):
+    rows = [raw_row(f"C{i}", budget=float(year)) for i in range(40) for year in range(2020 + i % 3, 2023)]
+    kept = raw_frame(spark, rows).repartition(trim_spaces("contractId")).persist()
+    cut = {dt.date(year, 1, 1): clean_projects(kept.where(F.col("budget") == year)) for year in (2020, 2021, 2022)}
+    add_releases([(day, cut[day]) for day in list(cut)[:2]], scratch_dir)
+    # Added again from the start, as after a stop.
+    add_releases(cut.items(), scratch_dir)
+    assert commits(spark, scratch_dir).count() == 3
+    for day, release in cut.items():
+        assert spark_rows(table_as_of(spark, scratch_dir, day)) == spark_rows(release)
+
+    first, second, third = cut
+    states = cut[first].withColumn("valid_from", F.lit(first)).persist()
+    now = states_on(cut[second], second, states).persist()
+    assert now.count() == 27
+    assert ended_states(states, now, second).count() == 14
+    # Tables as small as these would be sent to all tasks.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for compared in (states_on(cut[third], third, now), ended_states(states, now, second)):
+            plan = compared._jdf.queryExecution().executedPlan().toString()
+            # The only shuffle is the one that dealt out the rows.
+            assert "SortMergeJoin" in plan and "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+    finally:
+        spark.conf.set(limit, before)
+    for table in (now, states, kept):
+        table.unpersist()
