@@ -228,6 +228,20 @@ def test_local_requests_never_write_pairs_of_requests_and_contracts(spark, scrat
     assert "FlatMapCoGroupsInArrow" in whole._jdf.queryExecution().toString()
 
 
+def test_local_requests_shuffle_every_contract_once(spark):
+    # Made-up contracts of two regions and two categories, each asked for alone and together.
+    raw = [raw_row(f"K{i}", 1e6 + i, category=f"C{i % 2}", location={"region": f"R{i // 2 % 2}", "province": None}) for i in range(40)]
+    clean = cleaning.clean_projects(raw_frame(spark, raw))
+    requests = spark.createDataFrame(
+        [(3 * i + j, "local", r, c, 0.0, 9.0, 0.0, 100.0, None) for i, r in enumerate((None, "R0", "R1")) for j, c in enumerate((None, "C0", "C1"))],
+        "request_id long, scope string, region string, category string, budget_min_m double, budget_max_m double, "
+        "progress_min double, progress_max double, date_from date",
+    )
+    answers = drilldown.answer_local_requests(drilldown._request_frame(requests), clean)
+    assert "inline(" not in answers._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["request_id"]: r["n"] for r in answers.where("panel = 'kpi'").collect()} == dict(enumerate([40, 20, 20, 20, 10, 10, 20, 10, 10]))
+
+
 def test_requests_at_their_bounds_and_odd_ones(spark):
     clean = cleaning.clean_projects(raw_frame(spark, [
         raw_row("A", 5e6, progress=25.0, startDate=D(2020, 1, 1)),
