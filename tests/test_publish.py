@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -18,6 +19,7 @@ from outlay.sources import (
     write_rows,
     write_summary,
 )
+from outlay.sources.workspace import FREES_SHUFFLES, written
 from rows import raw_frame, raw_row
 
 
@@ -85,3 +87,19 @@ def test_panels_are_answered_from_the_earlier_publication(spark, scratch_dir):
     first.unionByName(raw_frame(spark, [raw_row("B")])).write.mode("overwrite").parquet(path)
     assert publishing.drill_panels_published(spark, scratch_dir).collect() == before
     assert before[0]["total_budget"] == 6e6
+
+
+def test_shuffle_files_are_deleted_after_a_write(spark, scratch_dir):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in files.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    setting = spark.conf.get(FREES_SHUFFLES)
+    before = shuffled()
+    rows = spark.range(10_000).repartition(4, "id")
+    written(rows, "rows")
+    stage(rows, f"{scratch_dir}/rows")
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(FREES_SHUFFLES) == setting
